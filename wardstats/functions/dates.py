@@ -18,52 +18,71 @@ from pyspark.sql import functions as F
 
 from wardstats.functions.text import present
 
-_TIME = r"(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?"
-_DAY_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})" + _TIME + "$"
-_YEAR_FIRST = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})" + _TIME + "$"
+# A stay date once every '-' is read as '/': day-first or year-first, with an
+# optional time of day. One pattern tests the shape; the parts are then split
+# on the separators and the year is recognised by its four digits.
+_STAY_DATE = (
+    r"^([0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{4}/[0-9]{1,2}/[0-9]{1,2})"
+    r"( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?$"
+)
 
 
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx)
+def stay_date_parts(c: Column) -> Column:
+    """The numbers of a stay date text, or null when its shape is not a stay date.
 
+    A struct of ``parts`` (the digit groups between separators, in text order) and
+    ``year_first`` (the text starts with the four-digit year). Splitting once
+    and building the timestamp from this value in a later projection keeps
+    the split from being recomputed for every field.
+    """
+    text = F.translate(present(c), "-", "/")
+    return F.when(
+        text.rlike(_STAY_DATE),
+        # A one-character separator lets the split skip regular expressions.
+        F.struct(
+            F.split(F.translate(text, " :", "//"), "/").alias("parts"),
+            (F.instr(text, "/") == 5).alias("year_first"),
+        ),
+    )
 
-def _to_int(part: Column) -> Column:
-    return F.when(part != "", part.cast("int")).otherwise(F.lit(0))
 
+def stay_date_from_parts(parts: Column) -> Column:
+    """The ``timestamp_ntz`` of a ``stay_date_parts`` value; null for an impossible date or time."""
+    numbers = parts.getField("parts")
+    year_first = parts.getField("year_first")
 
-def _build(text: Column, pattern: str, year: int, month: int, day: int) -> Column:
-    hour = _to_int(_group(text, pattern, 4))
-    minute = _to_int(_group(text, pattern, 5))
-    second = _to_int(_group(text, pattern, 6))
-    stamp = F.try_make_timestamp_ntz(
-        _group(text, pattern, year).cast("int"),
-        _group(text, pattern, month).cast("int"),
-        _group(text, pattern, day).cast("int"),
-        hour,
-        minute,
-        second,
-    )
+    def at(i: int) -> Column:
+        return F.try_element_at(numbers, F.lit(i)).try_cast("int")
+
+    def clock(i: int) -> Column:
+        return F.coalesce(at(i), F.lit(0))
+
+    year = F.when(year_first, at(1)).otherwise(at(3))
+    day = F.when(year_first, at(3)).otherwise(at(1))
+    stamp = F.try_make_timestamp_ntz(year, at(2), day, clock(4), clock(5), clock(6))
     # make_timestamp rolls second 60 into the next minute; a clock never shows it.
-    return F.when(text.rlike(pattern) & (second < 60), stamp)
+    return F.when(clock(6) < 60, stamp).cast("timestamp_ntz")
 
 
 def parse_stay_date(c: Column) -> Column:
-    """A stay date text as ``timestamp_ntz``, day before month; null when missing or unreadable."""
-    text = F.translate(present(c), "-", "/")
-    return F.coalesce(
-        _build(text, _DAY_FIRST, 3, 2, 1),
-        _build(text, _YEAR_FIRST, 1, 2, 3),
-    ).cast("timestamp_ntz")
+    """A stay date text as ``timestamp_ntz``, day before month; null when missing or unreadable.
+
+    The value is built from its digits with ``try_make_timestamp_ntz``, so an
+    impossible calendar date gives null and no session time zone applies. In
+    a wide projection prefer ``stay_date_parts`` then ``stay_date_from_parts``
+    in two steps (as ``read_stays`` does), which splits each text only once.
+    """
+    return stay_date_from_parts(stay_date_parts(c))
 
 
 # Bound layouts, tried in order after '-' is read as '/'. A partial date means
 # its first instant, so "2021" is 1 January 2021 00:00.
 _BOUND_LAYOUTS = (
-    (re.compile(r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$"), ("d", "m", "y")),
-    (re.compile(r"^(\d{4})/(\d{1,2})/(\d{1,2})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$"), ("y", "m", "d")),
-    (re.compile(r"^(\d{4})/(\d{1,2})$"), ("y", "m")),
-    (re.compile(r"^(\d{1,2})/(\d{4})$"), ("m", "y")),
-    (re.compile(r"^(\d{4})$"), ("y",)),
+    (re.compile(r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?$"), ("d", "m", "y")),
+    (re.compile(r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?$"), ("y", "m", "d")),
+    (re.compile(r"^([0-9]{4})/([0-9]{1,2})$"), ("y", "m")),
+    (re.compile(r"^([0-9]{1,2})/([0-9]{4})$"), ("m", "y")),
+    (re.compile(r"^([0-9]{4})$"), ("y",)),
 )
 
 

@@ -6,38 +6,39 @@ count as stays with nulls, and orphan rows simply never reach a count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstats.functions import as_long, parse_decimal, parse_stay_date, present
-
-# Stay columns whose text is parsed, with the parser used for each.
-_PARSED_STAY_COLUMNS = (
-    ("pmr_startdate", parse_stay_date),
-    ("pmr_enddate", parse_stay_date),
-    ("pmr_duration", parse_decimal),
-)
-
+from wardstats.functions import as_long, parse_decimal, present
+from wardstats.functions.dates import stay_date_from_parts, stay_date_parts
 
 def stay_parse_rejects(raw_stays: DataFrame) -> DataFrame:
     """``(pmr_id, column, value)``: stay values present but unreadable as a date or duration.
 
-    One pass over the raw extract: each row yields, through ``inline``, one
-    candidate per parsed column, and only rejects are kept. Missing values
-    (empty, ``NA``...) are not rejects.
+    One pass over the raw extract. A first projection keeps the present texts
+    and splits each date once; the second parses them and, through
+    ``inline``, yields one candidate per parsed column, of which only the
+    rejects are kept. Missing values (empty, ``NA``...) are not rejects.
     """
+    staged = raw_stays.select(
+        as_long(F.col("pmr_id")).alias("pmr_id"),
+        present(F.col("pmr_startdate")).alias("_start_text"),
+        present(F.col("pmr_enddate")).alias("_end_text"),
+        present(F.col("pmr_duration")).alias("_duration_text"),
+        stay_date_parts(F.col("pmr_startdate")).alias("_start_parts"),
+        stay_date_parts(F.col("pmr_enddate")).alias("_end_parts"),
+    )
+
+    def candidate(name: str, text: str, unread) -> Column:
+        return F.struct(F.lit(name).alias("column"), F.col(text).alias("value"), unread.alias("unread"))
+
     candidates = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("column"),
-                present(F.col(name)).alias("value"),
-                parser(F.col(name)).isNull().alias("unread"),
-            )
-            for name, parser in _PARSED_STAY_COLUMNS
-        ]
+        candidate("pmr_startdate", "_start_text", stay_date_from_parts(F.col("_start_parts")).isNull()),
+        candidate("pmr_enddate", "_end_text", stay_date_from_parts(F.col("_end_parts")).isNull()),
+        candidate("pmr_duration", "_duration_text", parse_decimal(F.col("_duration_text")).isNull()),
     )
     return (
-        raw_stays.select(as_long(F.col("pmr_id")).alias("pmr_id"), F.inline(candidates))
+        staged.select("pmr_id", F.inline(candidates))
         .where(F.col("value").isNotNull() & F.col("unread"))
         .select("pmr_id", "column", "value")
     )

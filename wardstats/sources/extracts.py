@@ -11,9 +11,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardstats.functions import as_long, parse_decimal, parse_stay_date, present
+from wardstats.functions import as_long, parse_decimal, present
+from wardstats.functions.dates import stay_date_from_parts, stay_date_parts
 
 STAY_COLUMNS = ("pmr_id", "pmr_um", "pmr_startdate", "pmr_enddate", "pmr_duration", "ghm")
 DIAGNOSIS_COLUMNS = ("prd_id", "pmsi_rum_pmr_id", "prd_type", "prd_code")
@@ -86,12 +88,23 @@ def _id(raw: DataFrame, name: str, table: str) -> Column:
     return as_long(c)
 
 
-def _stay_date(raw: DataFrame, name: str) -> Column:
+def _is_typed_date(raw: DataFrame, name: str) -> bool:
+    return isinstance(_field_type(raw, name), (T.DateType, T.TimestampNTZType))
+
+
+def _stay_date_stage(raw: DataFrame, name: str) -> Column:
+    """First step of reading a stay date: the typed value, or the parts of a text date."""
     c = _column(raw, name, "stays")
-    kind = _field_type(raw, name)
-    if isinstance(kind, (T.DateType, T.TimestampNTZType)):
+    if _is_typed_date(raw, name):
         return c.cast("timestamp_ntz")
-    return parse_stay_date(c)
+    return stay_date_parts(c)
+
+
+def _stay_date_finish(raw: DataFrame, name: str, staged: Column) -> Column:
+    """Second step: the ``timestamp_ntz`` from what ``_stay_date_stage`` produced."""
+    if _is_typed_date(raw, name):
+        return staged
+    return stay_date_from_parts(staged)
 
 
 def _duration(raw: DataFrame) -> Column:
@@ -106,16 +119,25 @@ def read_stays(raw: DataFrame) -> DataFrame:
 
     Dates are parsed day first into ``timestamp_ntz``; the duration is read
     with a decimal comma. Missing or unreadable values become null, never an
-    error.
+    error. Dates are read in two projections: the first splits each text
+    once, the second builds the timestamp from the parts.
     """
-    return raw.select(
+    staged = raw.select(
         _id(raw, "pmr_id", "stays").alias("pmr_id"),
         present(_column(raw, "pmr_um", "stays")).alias("pmr_um"),
-        _stay_date(raw, "pmr_startdate").alias("pmr_startdate"),
-        _stay_date(raw, "pmr_enddate").alias("pmr_enddate"),
+        _stay_date_stage(raw, "pmr_startdate").alias("_start"),
+        _stay_date_stage(raw, "pmr_enddate").alias("_end"),
         _duration(raw).alias("pmr_duration"),
         present(_column(raw, "ghm", "stays")).alias("ghm"),
     )
+    return staged.select(
+        "pmr_id",
+        "pmr_um",
+        _stay_date_finish(raw, "pmr_startdate", F.col("_start")).alias("pmr_startdate"),
+        _stay_date_finish(raw, "pmr_enddate", F.col("_end")).alias("pmr_enddate"),
+        "pmr_duration",
+        "ghm",
+    )
 
 
 def read_diagnoses(raw: DataFrame) -> DataFrame:
