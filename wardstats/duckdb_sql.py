@@ -321,6 +321,21 @@ _MEASURES = (
 )
 
 UNIT_SUMMARY_SQL = BASE + f"SELECT {SUMMARY_COLUMNS} FROM summary"
+
+# French headings of the summary columns, in column order.
+_LABELS = (
+    "UM", "Début", "Fin", "Nombre de RUM", "Durée Mediane", "Part Activité", "Nombre Séances",
+    "Pourcentage Séances", "Nombre DP Différents", "DP fréquent", "Fréquence Dp Fréquent", "Fréquence DP rare",
+    "Nombre RUM Avec DR", "% RUM Avec DR", "Nombre DR différents", "DR Fréquent", "Fréquence DR Fréquent",
+    "Nombre RUM Avec DAS", "% RUM Avec DAS", "Nombre DAS Différents", "DAS Fréquent", "Fréquence DAS Fréquent",
+    "Nombre RUM Avec Actes", "% RUM Avec Acte", "Nombre ACTE Différents", "Acte Fréquent", "Fréquence Acte Fréquent",
+)
+LABELLED_SUMMARY_SQL = (
+    BASE
+    + "SELECT "
+    + ", ".join(f'{c} AS "{label}"' for c, label in zip(SUMMARY_COLUMNS.split(", "), _LABELS))
+    + " FROM summary"
+)
 SORTED_SUMMARY_SQL = (
     BASE + f"SELECT {SUMMARY_COLUMNS}, (row_number() OVER (ORDER BY unit))::INT AS position FROM summary"
 )
@@ -390,6 +405,7 @@ def statements() -> dict[str, str]:
         "top_act": _top("act"),
         "top_dp_dr_pairs": BASE + "SELECT unit, rank, dp, dr, n, pct FROM top_pairs",
         "unit_summary": UNIT_SUMMARY_SQL,
+        "labelled_summary": LABELLED_SUMMARY_SQL,
         "select_units": UNIT_SUMMARY_SQL,
         "selected_period_summary": UNIT_SUMMARY_SQL,
         "sorted_summary": SORTED_SUMMARY_SQL,

@@ -297,6 +297,11 @@ def unit_summary(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     return report.unit_summary(measures(spark, data_dir, **params))
 
 
+def labelled_summary(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    """The unit summary under its French column headings, as the hospital report shows them."""
+    return report.with_labels(unit_summary(spark, data_dir, **params))
+
+
 def select_units(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     """The unit summary restricted to ``units`` (exact texts); shares still over all units."""
     return unit_summary(spark, data_dir, **params)
