@@ -35,12 +35,13 @@ def code_counts(stay_codes: DataFrame) -> DataFrame:
 def kind_stays(stay_codes: DataFrame) -> DataFrame:
     """``(unit, kind, n_kind_stays)``: distinct stay ids per unit with at least one code of the kind.
 
-    ``stay_codes`` is partitioned on the stay id, so the per-stay
-    de-duplication needs no shuffle; only one small partial count per unit
-    and kind moves.
+    Reads the multiplicities ``m`` of ``stay_codes`` (rather than just its
+    keys) so that the per-stay aggregate stays the very one ``code_counts``
+    reads; within one query Spark then computes it once and reuses its
+    shuffle for both.
     """
-    per_stay = stay_codes.groupBy("pmr_id", "unit", "kind").agg(F.count(F.lit(1)).alias("_c"))
-    return per_stay.groupBy("unit", "kind").agg(F.count(F.lit(1)).alias("n_kind_stays"))
+    per_stay = stay_codes.groupBy("pmr_id", "unit", "kind").agg(F.sum("m").alias("_rows"))
+    return per_stay.where(F.col("_rows") > 0).groupBy("unit", "kind").agg(F.count(F.lit(1)).alias("n_kind_stays"))
 
 
 def kind_measures(counts: DataFrame, rare_dp_max: int = 1, rare_act_max: int = 1) -> DataFrame:

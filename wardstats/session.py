@@ -11,15 +11,20 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
-    Read from the session. Only when no folder is configured at all, as in a
-    local test session, a private one is created and registered so that
-    ``DataFrame.checkpoint`` works.
+    Read from the session. A cluster must name one: checkpoints and report
+    runs live there so that any executor can read them after another is
+    lost. Only a local-mode session, whose one machine is the whole cluster,
+    may go without; it then gets a private folder of its own.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a folder on shared storage for checkpoints and report runs"
+            )
         configured = tempfile.mkdtemp(prefix="wardstats-checkpoints-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir()
