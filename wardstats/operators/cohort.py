@@ -139,8 +139,12 @@ def _cohort_ids(cohort: DataFrame) -> DataFrame:
 def period_diagnoses(
     stays: DataFrame, diagnoses: DataFrame, start=None, end=None, fold_case: bool = False
 ) -> DataFrame:
-    """Cohort diagnoses whose stay lies in the period; each kept once however many stay rows match."""
-    rows = cohort_diagnoses(diagnoses, fold_case)
+    """Coded diagnoses whose stay id is that of a cohort stay for the period; each kept once.
+
+    Every cohort stay id carries a coded principal diagnosis, so one semi join
+    on the distinct cohort ids gives exactly the cohort diagnoses of the period.
+    """
+    rows = coded_diagnoses(diagnoses).where(F.col("pmsi_rum_pmr_id").isNotNull())
     ids = _cohort_ids(cohort_stays(stays, diagnoses, start, end, fold_case))
     return rows.join(ids, rows["pmsi_rum_pmr_id"] == ids["stay_id"], "left_semi")
 
@@ -148,8 +152,8 @@ def period_diagnoses(
 def period_procedures(
     stays: DataFrame, diagnoses: DataFrame, procedures: DataFrame, start=None, end=None, fold_case: bool = False
 ) -> DataFrame:
-    """Cohort procedures whose stay lies in the period; each kept once."""
-    rows = cohort_procedures(procedures, diagnoses, fold_case)
+    """Procedure rows (a missing code included) whose stay id is that of a cohort stay; each kept once."""
+    rows = procedures.where(F.col("pmsi_rum_pmr_id").isNotNull())
     ids = _cohort_ids(cohort_stays(stays, diagnoses, start, end, fold_case))
     return rows.join(ids, rows["pmsi_rum_pmr_id"] == ids["stay_id"], "left_semi")
 
