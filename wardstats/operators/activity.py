@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstats.functions import french_day, half_even, is_session, pct, thousands
@@ -55,6 +55,15 @@ def unit_stay_stats(cohort: DataFrame) -> DataFrame:
     )
 
 
+def unit_stay_counts(cohort: DataFrame) -> DataFrame:
+    """``(unit, n_stays)``: cohort rows per unit, for measures that need nothing else.
+
+    Lighter than ``unit_stay_stats`` (no dates or durations are read), for
+    jobs that only divide by the number of stays.
+    """
+    return cohort.groupBy("unit").agg(F.count(F.lit(1)).alias("n_stays"))
+
+
 def cohort_total(stay_stats: DataFrame) -> DataFrame:
     """One row: ``total_stays``, the number of cohort rows over all units (0 when empty)."""
     return stay_stats.agg(F.coalesce(F.sum("n_stays"), F.lit(0)).cast("long").alias("total_stays"))
@@ -63,13 +72,15 @@ def cohort_total(stay_stats: DataFrame) -> DataFrame:
 def with_shares(stay_stats: DataFrame) -> DataFrame:
     """Adds ``activity_pct`` (share of all cohort rows) and ``session_pct`` to unit stats.
 
-    The total is a one-row aggregate, so broadcasting it is bounded by
-    construction; it is taken before any unit selection.
+    The total is a sum over the per-unit rows themselves (one row per unit,
+    never per stay), so it reuses the unit aggregate instead of planning a
+    second, differently pruned aggregate over the cohort. It is taken
+    before any unit selection.
     """
-    total = cohort_total(stay_stats)
-    return stay_stats.crossJoin(F.broadcast(total)).select(
+    total = F.sum("n_stays").over(Window.partitionBy())
+    return stay_stats.select(
         *stay_stats.columns,
-        pct(F.col("n_stays"), F.col("total_stays"), 1).alias("activity_pct"),
+        pct(F.col("n_stays"), total, 1).alias("activity_pct"),
         pct(F.col("n_sessions"), F.col("n_stays"), 1).alias("session_pct"),
     )
 
@@ -106,25 +117,58 @@ def period_label(date_span: DataFrame) -> DataFrame:
     return date_span.select(period_text(F.col("first_start"), F.col("last_end")).alias("period"))
 
 
+def _selection(units: Iterable[str] | None) -> Column:
+    """True for rows whose ``unit`` is one of ``units`` exactly; ``None`` selects every row."""
+    if units is None:
+        return F.lit(True)
+    if isinstance(units, str):
+        units = [units]
+    items = [str(u) for u in units]
+    return F.col("unit").isin(items) if items else F.lit(False)
+
+
 def selected(df: DataFrame, units: Iterable[str] | None) -> DataFrame:
     """Rows whose ``unit`` equals one of ``units`` exactly; ``None`` keeps all rows.
 
     Items are compared as given (no trimming, no splitting); unknown items
     simply match nothing.
     """
-    if units is None:
-        return df
-    if isinstance(units, str):
-        units = [units]
-    items = [str(u) for u in units]
-    return df.where(F.col("unit").isin(items)) if items else df.where(F.lit(False))
+    return df if units is None else df.where(_selection(units))
+
+
+def negligible_count(negligible_max: int, units: Iterable[str] | None = None) -> Column:
+    """Aggregate over per-unit rows: selected units with at most ``negligible_max`` stays."""
+    hit = _selection(units) & (F.col("n_stays") <= negligible_max)
+    return F.coalesce(F.sum(F.when(hit, 1).otherwise(0)), F.lit(0)).cast("long")
 
 
 def negligible_units(stay_stats: DataFrame, negligible_max: int = 15, units: Iterable[str] | None = None) -> DataFrame:
     """One row: how many selected units have at most ``negligible_max`` cohort rows."""
-    chosen = selected(stay_stats, units)
-    return chosen.agg(
-        F.coalesce(F.sum(F.when(F.col("n_stays") <= negligible_max, 1).otherwise(0)), F.lit(0))
-        .cast("long")
-        .alias("n_negligible")
+    return stay_stats.agg(negligible_count(negligible_max, units).alias("n_negligible"))
+
+
+def cohort_overview(stay_stats: DataFrame, negligible_max: int = 15, units: Iterable[str] | None = None) -> DataFrame:
+    """One row with the date span, the cohort-wide totals and the negligible units, in one pass.
+
+    A single aggregate over the per-unit rows, so the unit aggregate below
+    it is planned once with every column the header needs.
+    """
+    row = stay_stats.agg(
+        F.min("first_start").alias("first_start"),
+        F.max("last_end").alias("last_end"),
+        F.count(F.lit(1)).alias("n_units"),
+        F.coalesce(F.sum("n_stays"), F.lit(0)).cast("long").alias("n_stays"),
+        F.coalesce(F.sum("n_sessions"), F.lit(0)).cast("long").alias("n_sessions"),
+        negligible_count(negligible_max, units).alias("n_negligible"),
+    )
+    return row.select(
+        "first_start",
+        "last_end",
+        "n_units",
+        "n_stays",
+        thousands(F.col("n_stays")).alias("n_stays_k"),
+        "n_sessions",
+        thousands(F.col("n_sessions")).alias("n_sessions_k"),
+        pct(F.col("n_sessions"), F.col("n_stays"), 1).alias("session_pct"),
+        "n_negligible",
     )

@@ -79,13 +79,15 @@ def kind_measures(counts: DataFrame, rare_dp_max: int = 1, rare_act_max: int = 1
 def unit_code_measures(
     unit_stats: DataFrame, kind_stats: DataFrame, kind_stays_df: DataFrame
 ) -> DataFrame:
-    """Per-unit wide table of the 19 code measures of the summary plus the detail counts.
-
-    ``unit_stats`` supplies ``unit`` and ``n_stays`` (one row per cohort unit);
-    ``kind_stats`` and ``kind_stays_df`` are small per-(unit, kind) tables,
-    widened by conditional aggregation. Units lacking a kind get 0, 0.0 or
-    the kind's "none" label. The joins are between per-unit tables; Spark's
-    adaptive execution broadcasts them when their measured size allows.
+    """``unit_stats`` widened with the 19 code measures of the summary plus the detail counts.
+
+    ``unit_stats`` has one row per cohort unit with at least ``unit`` and
+    ``n_stays``; all its columns are kept, so the full stay measures can be
+    passed here and widened in one join. ``kind_stats`` and
+    ``kind_stays_df`` are small per-(unit, kind) tables, widened by
+    conditional aggregation. Units lacking a kind get 0, 0.0 or the kind's
+    "none" label. The joins are between per-unit tables; Spark's adaptive
+    execution broadcasts them when their measured size allows.
     """
     joined = kind_stats.join(kind_stays_df, ["unit", "kind"], "inner")
 
@@ -95,7 +97,7 @@ def unit_code_measures(
     wide = joined.groupBy("unit").agg(
         *[pick(kind, c) for kind in KINDS for c in ("n_distinct", "n_rows", "top_code", "top_count", "min_count", "n_rare", "n_kind_stays")]
     )
-    base = unit_stats.select("unit", "n_stays").join(wide, "unit", "left")
+    base = unit_stats.join(wide, "unit", "left")
     n_stays = F.col("n_stays")
 
     def zero(c: str):
@@ -104,7 +106,7 @@ def unit_code_measures(
     def share(c: str):
         return pct(zero(c), n_stays, 1)
 
-    out = [F.col("unit")]
+    out = [F.col(c) for c in unit_stats.columns]
     # Principal diagnoses: every cohort unit has one, by construction of the cohort.
     out += [
         zero("dp_n_distinct").alias("dp_distinct"),
@@ -153,8 +155,12 @@ def ranked_codes(counts: DataFrame, unit_stats: DataFrame, kind: str, top_n: int
     )
 
 
-def ranked_codes_all_kinds(counts: DataFrame, unit_stats: DataFrame, top_by_kind: dict[str, int]) -> DataFrame:
-    """``(unit, kind, rank, code, n, pct)`` for several kinds at once, each with its own N."""
+def ranked_codes_all_kinds(counts: DataFrame, top_by_kind: dict[str, int]) -> DataFrame:
+    """``(unit, kind, rank, code, n)`` for several kinds at once, each with its own N.
+
+    Shares are left to the caller, which already holds the unit's stay count
+    next to the lists.
+    """
     widest = max(top_by_kind.values()) if top_by_kind else 0
     kinds = list(top_by_kind)
     rows = counts.where(F.col("kind").isin(kinds))
@@ -163,11 +169,7 @@ def ranked_codes_all_kinds(counts: DataFrame, unit_stats: DataFrame, top_by_kind
     limit = F.lit(None).cast("int")
     for kind, n in top_by_kind.items():
         limit = F.when(F.col("kind") == kind, F.lit(n)).otherwise(limit)
-    ranked = ranked.where(F.col("rank") <= limit)
-    stays = unit_stats.select("unit", "n_stays")
-    return ranked.join(stays, "unit").select(
-        "unit", "kind", "rank", "code", "n", pct(F.col("n"), F.col("n_stays"), 2).alias("pct")
-    )
+    return ranked.where(F.col("rank") <= limit).select("unit", "kind", "rank", "code", "n")
 
 
 def dp_dr_pair_rows(stay_codes: DataFrame) -> DataFrame:

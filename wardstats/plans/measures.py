@@ -76,6 +76,11 @@ class UnitMeasures:
         """Per-unit stay measures with activity and session shares (all cohort units)."""
         return activity.with_shares(activity.unit_stay_stats(self.cohort))
 
+    @cached_property
+    def unit_stays(self) -> DataFrame:
+        """``(unit, n_stays)`` alone, for jobs that need no other stay measure."""
+        return activity.unit_stay_counts(self.cohort)
+
     @cached_property
     def codes(self) -> DataFrame:
         e = self.extracts
@@ -99,6 +104,12 @@ class UnitMeasures:
 
     @cached_property
     def code_measures(self) -> DataFrame:
+        """``unit, n_stays`` and the code measures of every cohort unit."""
+        return coding.unit_code_measures(self.unit_stays, self.kind_stats, self.kind_stays)
+
+    @cached_property
+    def all_measures(self) -> DataFrame:
+        """The stay measures and the code measures of every cohort unit, one row per unit."""
         return coding.unit_code_measures(self.stay_stats, self.kind_stats, self.kind_stays)
 
     @cached_property
@@ -107,7 +118,7 @@ class UnitMeasures:
 
     def ranked(self, kind: str) -> DataFrame:
         top = self.params.top_by_kind[kind]
-        return coding.ranked_codes(self.counts, self.stay_stats, kind, top)
+        return coding.ranked_codes(self.counts, self.unit_stays, kind, top)
 
     @cached_property
     def ranked_pairs(self) -> DataFrame:

@@ -6,10 +6,11 @@ no report step reads raw rows again or loops over units.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardstats.functions import pct
 from wardstats.operators import activity
 from wardstats.operators.coding import ranked_codes_all_kinds
 from wardstats.operators.ordering import number_rows
@@ -131,17 +132,12 @@ def view_schema(name: str) -> T.StructType:
     return T.StructType([fields[c] for c in VIEW_COLUMNS[name]])
 
 
-def _all_unit_measures(m: UnitMeasures) -> DataFrame:
-    """Stay and code measures of every cohort unit, one row per unit."""
-    return m.stay_stats.join(m.code_measures, "unit", "inner")
-
-
 def unit_summary(m: UnitMeasures) -> DataFrame:
     """One row per selected cohort unit with its 27 activity and coding measures.
 
     Shares divide by all cohort rows, selected or not; selection only drops rows.
     """
-    rows = activity.selected(_all_unit_measures(m), m.params.units)
+    rows = activity.selected(m.all_measures, m.params.units)
     return rows.select(*SUMMARY_COLUMNS)
 
 
@@ -176,13 +172,10 @@ def overview(m: UnitMeasures) -> DataFrame:
 
     Totals cover every unit; ``n_negligible`` counts among the selected ones.
     An empty cohort still gives one row, with zero counts and null dates.
-    Every input here is a one-row aggregate of the per-unit table.
+    It is a single aggregate over the per-unit table.
     """
     p = m.params
-    span = activity.cohort_date_span(m.stay_stats)
-    totals = activity.cohort_totals(m.stay_stats)
-    negligible = activity.negligible_units(m.stay_stats, p.negligible_max, p.units)
-    one_row = span.crossJoin(totals).crossJoin(negligible)
+    one_row = activity.cohort_overview(m.stay_stats, p.negligible_max, p.units)
     return one_row.select(
         F.lit(p.label).cast("string").alias("label"),
         activity.period_text(F.col("first_start"), F.col("last_end")).alias("period"),
@@ -199,12 +192,13 @@ def overview(m: UnitMeasures) -> DataFrame:
 
 
 def _ranked_lists(m: UnitMeasures) -> DataFrame:
-    """Per unit, the ranked code lists of the four kinds and the ranked pairs, as arrays."""
-    p = m.params
-    codes = ranked_codes_all_kinds(m.counts, m.stay_stats, p.top_by_kind)
-    entry = F.struct(
-        F.col("rank").cast("int").alias("rank"), "code", "n", F.col("pct").cast("double").alias("pct")
-    )
+    """Per unit, the ranked code lists of the four kinds and the ranked pairs, as arrays.
+
+    Code entries carry their count only; ``unit_detail`` adds the share once
+    the lists sit next to the unit's stay count.
+    """
+    codes = ranked_codes_all_kinds(m.counts, m.params.top_by_kind)
+    entry = F.struct(F.col("rank").cast("int").alias("rank"), "code", "n")
     code_lists = codes.groupBy("unit").agg(
         *[
             F.sort_array(F.collect_list(F.when(F.col("kind") == kind, entry))).alias(f"top_{kind}")
@@ -216,13 +210,23 @@ def _ranked_lists(m: UnitMeasures) -> DataFrame:
     return code_lists.join(pair_lists, "unit", "full")
 
 
+def _with_shares(entries: Column, n_stays: Column) -> Column:
+    """Each ranked code entry with ``pct``: occurrences per 100 stays of the unit, two decimals."""
+    return F.transform(
+        entries,
+        lambda e: F.struct(
+            e["rank"].alias("rank"), e["code"].alias("code"), e["n"].alias("n"), pct(e["n"], n_stays, 2).alias("pct")
+        ),
+    )
+
+
 def unit_detail(m: UnitMeasures) -> DataFrame:
     """Everything shown for a unit: the summary, duration profile, top counts and ranked lists.
 
     Lists are bounded by the top-N parameters, so collecting them per unit
     is bounded too. A unit lacking a kind gets an empty list, never null.
     """
-    measures = activity.selected(_all_unit_measures(m), m.params.units)
+    measures = activity.selected(m.all_measures, m.params.units)
     lists = _ranked_lists(m)
     joined = measures.join(lists, "unit", "left")
     empty_codes = F.array().cast(RANKED_CODE_TYPE)
@@ -230,6 +234,9 @@ def unit_detail(m: UnitMeasures) -> DataFrame:
     return joined.select(
         *SUMMARY_COLUMNS,
         *DETAIL_EXTRA_COLUMNS,
-        *[F.coalesce(F.col(c), empty_codes).alias(c) for c in LIST_COLUMNS[:4]],
+        *[
+            F.coalesce(_with_shares(F.col(c), F.col("n_stays")), empty_codes).alias(c)
+            for c in LIST_COLUMNS[:4]
+        ],
         F.coalesce(F.col("top_pairs"), empty_pairs).alias("top_pairs"),
     )
