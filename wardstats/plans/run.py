@@ -41,18 +41,25 @@ OVERVIEW_SCHEMA = T.StructType(
 
 
 def materialize(m: UnitMeasures) -> UnitMeasures:
-    """Compute the run's shared aggregates once and pin them (see module docstring)."""
+    """Compute the run's shared aggregates once and pin them (see module docstring).
+
+    Three small tables are checkpointed: every unit's measures (one row per
+    unit, stay and code measures together), the per-code counts behind the
+    ranked lists, and the ranked pairs. The summary, its views and the
+    overview then read the first one as stored, without joining again.
+    """
     checkpoint_root(m.extracts.stays.sparkSession)
     cohort = m.cohort.persist(StorageLevel.MEMORY_AND_DISK)
     stay_codes = m.stay_codes.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        m.stay_stats = m.stay_stats.checkpoint(eager=True)
         m.counts = m.counts.checkpoint(eager=True)
-        m.kind_stays = m.kind_stays.checkpoint(eager=True)
+        m.all_measures = m.all_measures.checkpoint(eager=True)
         m.ranked_pairs = m.ranked_pairs.checkpoint(eager=True)
     finally:
         stay_codes.unpersist()
         cohort.unpersist()
+    # Every stay measure is a column of the stored per-unit table.
+    m.stay_stats = m.all_measures
     return m
 
 
