@@ -38,3 +38,18 @@ def test_scans_read_only_needed_columns(spark, golden):
 def test_top_codes_cut_before_the_final_shuffle(spark, golden):
     text = jobs.top_dp(spark, golden)._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in text
+
+
+def _stay_scans(df) -> int:
+    """Scans of the stay extract in the final adaptive plan, after identical exchanges are reused."""
+    df.collect()
+    final = plan_text(df).split("== Initial Plan ==")[0]
+    return sum(1 for line in final.splitlines() if "FileScan parquet" in line and "rum_stays" in line)
+
+
+def test_each_unit_aggregate_planned_once(spark, golden):
+    # The summary reads the stays once for the stay measures and once, unit only, for the code join;
+    # the overview is one aggregate of the per-unit rows.
+    assert _stay_scans(jobs.unit_summary(spark, golden)) == 2
+    assert _stay_scans(jobs.unit_detail(spark, golden)) == 2
+    assert _stay_scans(jobs.overview(spark, golden)) == 1
