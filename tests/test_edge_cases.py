@@ -232,3 +232,38 @@ def test_top_n_ties_never_extend(spark, golden):
     assert [(r.unit, r.code, r.n) for r in rows] == [("1000", "I10", 2)]
     rows = sorted(map(tuple, jobs.top_act(spark, golden, top_act=1).collect()))
     assert rows == [("1000", 1, "ZBQK002", 2, 50.0), ("XC130", 1, "HHFA016", 4, 133.33)]
+
+
+def test_pair_rows_match_brute_force_with_repeats(spark, extracts_dir):
+    # Made-up rows: stay 1 is exported twice and lists its DP twice and a DR
+    # three times, stay 2 has no DR, and one diagnosis points at no stay.
+    stays = [
+        (1, "1000", "03/02/2021", "04/02/2021", "1", None),
+        (1, "1000", "03/02/2021", "04/02/2021", "1", None),
+        (2, "1000", "05/02/2021", "06/02/2021", "1", None),
+        (3, "XC130", "07/02/2021", "08/02/2021", "1", None),
+    ]
+    diagnoses = [
+        (1, 1, "principal", "Z511"),
+        (2, 1, "principal", "Z511"),
+        (3, 1, "relie", "C509"),
+        (4, 1, "relie", "C509"),
+        (5, 1, "relie", "C509"),
+        (6, 1, "relie", "C189"),
+        (7, 2, "principal", "I500"),
+        (8, 3, "principal", "K802"),
+        (9, 3, "principal", "K358"),
+        (10, 3, "relie", "N185"),
+        (11, 99, "principal", "A000"),
+    ]
+    joined = [(s[0], s[1], d[2], d[3]) for s in stays for d in diagnoses if d[1] == s[0]]
+    expected = []
+    for sid, unit, kind, dp in joined:
+        if kind != "principal":
+            continue
+        drs = [r[3] for r in joined if r[0] == sid and r[1] == unit and r[2] == "relie"]
+        expected += [(sid, unit, dp, dr) for dr in drs] or [(sid, unit, dp, None)]
+    got = [(r.pmr_id, r.unit, r.dp, r.dr) for r in jobs.dp_dr_pairs(spark, extracts_dir(stays=stays, diagnoses=diagnoses)).collect()]
+    key = lambda t: (t[0], t[1], t[2], t[3] or "")
+    assert sorted(got, key=key) == sorted(expected, key=key)
+    assert len(got) == 4 * 8 + 1 + 2

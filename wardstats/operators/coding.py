@@ -178,7 +178,8 @@ def dp_dr_pair_rows(stay_codes: DataFrame) -> DataFrame:
     A DP with no DR on its stay gives one row with a null ``dr``. Rows repeat
     as the input rows do (a stay row given twice pairs four times): the join
     runs on distinct codes per stay with their multiplicities, and the
-    repeats are generated locally afterwards.
+    repeats are generated locally afterwards, one side at a time, so no array
+    grows with the product of a heavily repeated stay's two multiplicities.
     """
     dp = stay_codes.where(F.col("kind") == "dp").select(
         "pmr_id", "unit", F.col("code").alias("dp"), F.col("m").alias("m_dp")
@@ -187,10 +188,13 @@ def dp_dr_pair_rows(stay_codes: DataFrame) -> DataFrame:
         "pmr_id", "unit", F.col("code").alias("dr"), F.col("m").alias("m_dr")
     )
     pairs = dp.join(dr, ["pmr_id", "unit"], "left")
-    weight = F.col("m_dp") * F.coalesce(F.col("m_dr"), F.lit(1))
-    return pairs.select(
-        "pmr_id", "unit", "dp", "dr", F.explode(F.array_repeat(F.lit(True), weight.cast("int"))).alias("_r")
-    ).drop("_r")
+    dp_copies = F.explode(F.array_repeat(F.lit(True), F.col("m_dp").cast("int"))).alias("_dp_copy")
+    dr_copies = F.explode(F.array_repeat(F.lit(True), F.coalesce(F.col("m_dr"), F.lit(1)).cast("int"))).alias("_dr_copy")
+    return (
+        pairs.select("pmr_id", "unit", "dp", "dr", "m_dr", dp_copies)
+        .select("pmr_id", "unit", "dp", "dr", dr_copies)
+        .drop("_dr_copy")
+    )
 
 
 def pair_counts(stay_codes: DataFrame) -> DataFrame:
