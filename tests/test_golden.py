@@ -198,3 +198,23 @@ def test_cohort_totals(spark, golden):
     assert row == {
         "n_units": 3, "n_stays": 8, "n_stays_k": 0.0, "n_sessions": 3, "n_sessions_k": 0.0, "session_pct": 37.5,
     }
+
+
+def _unpacked_lists(detail_rows):
+    out = []
+    for row in detail_rows:
+        d = row.asDict(recursive=True)
+        for kind in ("dp", "dr", "das", "act"):
+            out += [(d["unit"], kind, e["rank"], e["code"], None, None, e["n"], e["pct"]) for e in d[f"top_{kind}"]]
+        out += [(d["unit"], "pairs", e["rank"], None, e["dp"], e["dr"], e["n"], e["pct"]) for e in d["top_pairs"]]
+    return out
+
+
+@pytest.mark.parametrize("units", [None, ["1000", "nowhere"]])
+def test_flat_lists_equal_the_detail_lists(spark, golden, units):
+    flat = [tuple(r) for r in jobs.unit_detail_flat(spark, golden, units=units).collect()]
+    nested = _unpacked_lists(jobs.unit_detail(spark, golden, units=units).collect())
+    key = lambda t: tuple("" if v is None else str(v) for v in t)
+    assert sorted(flat, key=key) == sorted(nested, key=key)
+    assert ("1000", "pairs", 1, None, "Z511", "C509", 2, 67.0) in flat
+    assert units is None or {t[0] for t in flat} == {"1000"}

@@ -349,6 +349,15 @@ FROM summary
 """
 )
 
+UNIT_DETAIL_FLAT_SQL = (
+    BASE
+    + """
+SELECT unit, kind AS list, rank, code, NULL::VARCHAR AS dp, NULL::VARCHAR AS dr, n, pct FROM ranked
+UNION ALL
+SELECT unit, 'pairs' AS list, rank, NULL::VARCHAR AS code, dp, dr, n, pct FROM top_pairs
+"""
+)
+
 _VIEWS = {
     "view_activity": "unit, first_start, last_end, n_stays, median_duration, activity_pct, n_sessions, session_pct",
     "view_dp": "unit, activity_pct, n_sessions, dp_distinct, dp_top_code, dp_top_pct, dp_rare_pct",
@@ -411,6 +420,7 @@ def statements() -> dict[str, str]:
         "sorted_summary": SORTED_SUMMARY_SQL,
         "overview": OVERVIEW_SQL,
         "unit_detail": UNIT_DETAIL_SQL,
+        "unit_detail_flat": UNIT_DETAIL_FLAT_SQL,
         "write_summary": UNIT_SUMMARY_SQL,
         "write_unit_reports": UNIT_DETAIL_SQL,
         "discharge_report": UNIT_SUMMARY_SQL,

@@ -343,6 +343,11 @@ def unit_detail(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     return report.unit_detail(measures(spark, data_dir, **params))
 
 
+def unit_detail_flat(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    """The ranked code and pair lists of every unit, one row per list entry."""
+    return report.ranked_entries(measures(spark, data_dir, **params))
+
+
 # ---------------------------------------------------------------- writing
 
 

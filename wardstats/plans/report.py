@@ -240,3 +240,39 @@ def unit_detail(m: UnitMeasures) -> DataFrame:
         ],
         F.coalesce(F.col("top_pairs"), empty_pairs).alias("top_pairs"),
     )
+
+
+def ranked_entries(m: UnitMeasures) -> DataFrame:
+    """The ranked lists of ``unit_detail``, one row per unit and list entry.
+
+    ``(unit, list, rank, code, dp, dr, n, pct)``: ``list`` is ``dp``, ``dr``,
+    ``das``, ``act`` or ``pairs``. Code lists fill ``code`` and give
+    occurrences per 100 stays of the unit (two decimals); the pair list fills
+    ``dp`` and ``dr`` and gives pair rows per 100 DR rows (whole number).
+    Plain columns, so the lists can be filtered, joined and compared without
+    nested types. Nothing is collected per unit: both parts are the bounded
+    top-N tables, stacked by a union.
+    """
+    no_text = F.lit(None).cast("string")
+    codes = ranked_codes_all_kinds(m.counts, m.params.top_by_kind).join(m.unit_stays, "unit")
+    code_rows = codes.select(
+        "unit",
+        F.col("kind").alias("list"),
+        F.col("rank").cast("int").alias("rank"),
+        "code",
+        no_text.alias("dp"),
+        no_text.alias("dr"),
+        "n",
+        pct(F.col("n"), F.col("n_stays"), 2).alias("pct"),
+    )
+    pair_rows = m.ranked_pairs.select(
+        "unit",
+        F.lit("pairs").alias("list"),
+        F.col("rank").cast("int").alias("rank"),
+        no_text.alias("code"),
+        "dp",
+        "dr",
+        "n",
+        F.col("pct").cast("double").alias("pct"),
+    )
+    return activity.selected(code_rows.unionByName(pair_rows), m.params.units)
