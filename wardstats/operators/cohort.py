@@ -191,25 +191,20 @@ def stacked_codes(diagnoses: DataFrame, procedures: DataFrame, fold_case: bool =
     return diag.unionByName(proc).where(F.col("stay_id").isNotNull())
 
 
-def cohort_codes(cohort: DataFrame, diagnoses: DataFrame, procedures: DataFrame, fold_case: bool = False) -> DataFrame:
-    """``(pmr_id, unit, kind, code)``: one row per cohort row and matching code row.
-
-    A single equi-join on the stay id against the stacked children; a stay
-    row given twice yields its codes twice, as the counts require. Children
-    whose stay id matches no cohort row (orphans, stays outside the period)
-    fall out here.
+def stay_code_multiplicity(
+    cohort: DataFrame, diagnoses: DataFrame, procedures: DataFrame, fold_case: bool = False
+) -> DataFrame:
+    """``(pmr_id, unit, kind, code, m)``: how many (stay row, code row) matches each stay has per code.
+
+    A stay row given twice yields its codes twice, as the counts require. The
+    copies of a stay row are counted before the join and the count travels
+    through it, so a stay id exported many times never multiplies its code
+    rows: the join emits one row per code row, and ``m`` sums the copies.
+    The cohort arrives partitioned on the stay id, so counting its copies
+    needs no shuffle. Children whose stay id matches no cohort row (orphans,
+    stays outside the period) fall out here.
     """
     children = stacked_codes(diagnoses, procedures, fold_case)
-    left = cohort.select("pmr_id", "unit")
-    return left.join(children, left["pmr_id"] == children["stay_id"], "inner").select(
-        "pmr_id", "unit", "kind", "code"
-    )
-
-
-def stay_code_multiplicity(codes: DataFrame) -> DataFrame:
-    """``(pmr_id, unit, kind, code, m)``: how many code rows each stay contributes per code.
-
-    ``codes`` comes out of a join partitioned on the stay id, so this grouping
-    needs no shuffle; it collapses repeated codes before any wider aggregate.
-    """
-    return codes.groupBy("pmr_id", "unit", "kind", "code").agg(F.count(F.lit(1)).alias("m"))
+    copies = cohort.groupBy("pmr_id", "unit").agg(F.count(F.lit(1)).alias("copies"))
+    joined = copies.join(children, copies["pmr_id"] == children["stay_id"], "inner")
+    return joined.groupBy("pmr_id", "unit", "kind", "code").agg(F.sum("copies").cast("long").alias("m"))

@@ -81,14 +81,10 @@ class UnitMeasures:
         """``(unit, n_stays)`` alone, for jobs that need no other stay measure."""
         return activity.unit_stay_counts(self.cohort)
 
-    @cached_property
-    def codes(self) -> DataFrame:
-        e = self.extracts
-        return cohort.cohort_codes(self.cohort, e.diagnoses, e.procedures, self.params.fold_case)
-
     @cached_property
     def stay_codes(self) -> DataFrame:
-        return cohort.stay_code_multiplicity(self.codes)
+        e = self.extracts
+        return cohort.stay_code_multiplicity(self.cohort, e.diagnoses, e.procedures, self.params.fold_case)
 
     @cached_property
     def counts(self) -> DataFrame:
