@@ -267,3 +267,35 @@ def test_pair_rows_match_brute_force_with_repeats(spark, extracts_dir):
     key = lambda t: (t[0], t[1], t[2], t[3] or "")
     assert sorted(got, key=key) == sorted(expected, key=key)
     assert len(got) == 4 * 8 + 1 + 2
+
+
+def test_code_counts_match_brute_force_with_repeats(spark, extracts_dir):
+    # Made-up rows: stay 1 is exported five times, once under another unit;
+    # it repeats a DAS code; stay 2 has a procedure twice; stay 3 has no DP,
+    # so it is outside the cohort; one procedure points at no stay.
+    stays = [(1, "1000", "03/02/2021", "04/02/2021", "1", None)] * 4 + [
+        (1, "XC130", "03/02/2021", "04/02/2021", "1", None),
+        (2, "1000", "05/02/2021", "06/02/2021", "1", None),
+        (3, "1000", "07/02/2021", "08/02/2021", "1", None),
+    ]
+    diagnoses = [
+        (1, 1, "principal", "Z511"),
+        (2, 1, "associe", "E119"),
+        (3, 1, "associe", "E119"),
+        (4, 1, "relie", "C509"),
+        (5, 2, "principal", "I500"),
+        (6, 3, "associe", "E119"),
+        (7, 2, "associe", None),
+    ]
+    procedures = [(1, 2, "DEQP003"), (2, 2, "DEQP003"), (3, 1, "YYYY600"), (4, 77, "ZZZZ000")]
+    kinds = {"principal": "dp", "relie": "dr", "associe": "das"}
+    cohort = [s for s in stays if any(d[1] == s[0] and d[2] == "principal" and d[3] for d in diagnoses)]
+    children = [(d[1], kinds[d[2]], d[3]) for d in diagnoses if d[3]] + [(p[1], "act", p[2]) for p in procedures]
+    expected = {}
+    for s in cohort:
+        for stay_id, kind, code in children:
+            if stay_id == s[0]:
+                expected[(s[1], kind, code)] = expected.get((s[1], kind, code), 0) + 1
+    got = {(r.unit, r.kind, r.code): r.n for r in jobs.code_counts(spark, extracts_dir(stays, diagnoses, procedures)).collect()}
+    assert got == expected
+    assert got[("1000", "das", "E119")] == 8
