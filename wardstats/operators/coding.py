@@ -160,12 +160,15 @@ def ranked_codes_all_kinds(counts: DataFrame, top_by_kind: dict[str, int]) -> Da
 
     Shares are left to the caller, which already holds the unit's stay count
     next to the lists.
+
+    Kinds missing from ``top_by_kind`` are dropped by their null limit after
+    ranking rather than by a filter on ``kind`` first: such a filter would be
+    pushed down to the scans and make this read of ``counts`` differ from the
+    one the code measures make, so Spark could not share their shuffles.
     """
     widest = max(top_by_kind.values()) if top_by_kind else 0
-    kinds = list(top_by_kind)
-    rows = counts.where(F.col("kind").isin(kinds))
     w = Window.partitionBy("unit", "kind").orderBy(F.col("n").desc(), F.col("code").asc())
-    ranked = rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= widest)
+    ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= widest)
     limit = F.lit(None).cast("int")
     for kind, n in top_by_kind.items():
         limit = F.when(F.col("kind") == kind, F.lit(n)).otherwise(limit)
