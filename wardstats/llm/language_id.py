@@ -122,7 +122,8 @@ def train(docs: DataFrame, id: str = "doc_id", text: str = "text", label: str =
 
 
 def classify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (0 to 1) added."""
+    """``docs`` with ``lang_pred`` and ``score`` (0 to 1) added; columns already named so are replaced."""
+    docs = docs.drop("lang_pred", "score")
     shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text)
 
     def run(batches):

@@ -329,7 +329,11 @@ def decode(docs: DataFrame, vocabulary: str, pieces: str = "pieces", name: str =
 
 
 def encode_exactly(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
-    """``docs`` without the text, with its ``pieces``, their number and whether they decode to the same text."""
+    """``docs`` without the text, with its ``pieces``, their number and whether they decode to the same text.
+
+    Columns already named like those are replaced.
+    """
+    docs = docs.drop("pieces", "n_pieces", "exact", "decoded")
     both = decode(encode(docs, vocabulary, text), vocabulary)
-    same = F.coalesce(docs[text], F.lit("")) == F.col("decoded")
+    same = F.coalesce(both[text], F.lit("")) == F.col("decoded")
     return both.withColumns({"n_pieces": F.size("pieces").cast("long"), "exact": same}).drop(text, "decoded")
