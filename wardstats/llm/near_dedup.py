@@ -9,10 +9,11 @@ probability that the pair is similar enough falls below ``MISS``, it is
 dropped. Survivors are confirmed on the full sets, so no link is wrong.
 
 Texts with the same word sequence are one node. Within a bucket, every node is
-first compared with one pivot, which joins most groups of copies; afterwards
-only pairs in different components are compared, in blocks of bounded size, so
-a bucket of any size is handled whole without listing its pairs. The result is
-the same as if all candidates had been compared.
+first compared with a few pivots, which joins most groups of copies; afterwards
+only pairs in different components are compared, in blocks of bounded size that
+return no more links than they have nodes. So a bucket of any size is handled
+whole without listing its pairs, and components are the same as if all
+candidates had been compared.
 
 With fewer words than a shingle has, the whole sequence is the only element.
 Null texts and texts without words have an empty set and link with nothing.
@@ -39,6 +40,8 @@ from wardstats.llm.texts import ASCII_LOWER, keep, mix, slices, split_words, wit
 BANDS, BAND_ROWS = 36, 6
 #: Signature values compared at a time, and the accepted chance of dropping a similar pair there.
 BATCH, MISS = 24, 1e-6
+#: Pivots that a node is compared with, one after the other, while it is apart from a bucket's main component.
+PIVOTS = 4
 #: Buckets up to this size list their open pairs; larger ones are compared in blocks of BLOCK nodes.
 FEW, BLOCK = 24, 512
 
@@ -153,6 +156,12 @@ def _similar(a: np.ndarray, b: np.ndarray, least: list[int]) -> np.ndarray:
     return left
 
 
+def _linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two whole sets reach the threshold."""
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * common >= percent * (len(a) + len(b) - common)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Of the pairs ``a``, ``b``, those whose whole sets reach the threshold."""
     percent, least = round(similarity * 100), least_matches(similarity)
@@ -165,8 +174,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFram
             links = []
             for i in _similar(*low, least):
                 a, b = (np.frombuffer(pdf[c].iat[i], np.uint64) for c in ("shingles_a", "shingles_b"))
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                if 100 * common >= percent * (len(a) + len(b) - common):
+                if _linked(a, b, percent):
                     links.append(i)
             yield pdf.iloc[links][["a", "b"]]
 
@@ -176,53 +184,62 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFram
 
 
 def _large_buckets(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of different components in buckets of over ``FEW`` nodes whose signatures agree, found block by block."""
-    least = least_matches(similarity)
+    """Links that join different components in buckets of over ``FEW`` nodes, found block by block."""
+    percent, least = round(similarity * 100), least_matches(similarity)
 
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
         low = np.frombuffer(b"".join(pdf.low), np.uint16).reshape(len(pdf), -1)
-        node, part = pdf.node.to_numpy(), pdf.component.to_numpy()
-        outer, inner = np.flatnonzero(pdf.outside), np.flatnonzero(~pdf.outside)
-        found = []
-        for i in outer:
+        found = [np.frombuffer(s, np.uint64) for s in pdf.shingles]
+        node, part = pdf.node.to_numpy(), pdf.component.to_numpy().copy()
+        inner, links = np.flatnonzero(~pdf.outside), []
+        for i in np.flatnonzero(pdf.outside):
             other = inner[part[inner] != part[i]]
-            same = _similar(np.broadcast_to(low[i], (len(other), low.shape[1])), low[other], least)
-            found += [(node[i], node[j]) for j in other[same]]
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+            for j in other[_similar(np.broadcast_to(low[i], (len(other), low.shape[1])), low[other], least)]:
+                if part[i] != part[j] and _linked(found[i], found[j], percent):
+                    links.append((node[i], node[j]))
+                    part[part == part[j]] = part[i]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     blocks = lambda count: F.ceil(F.col(count) / BLOCK).cast("int")
     dealt = lambda count: F.pmod(F.xxhash64("node"), blocks(count)).cast("int")
     inner = members.select("band", "node", "component", F.lit(False).alias("outside"), F.explode(F.sequence(F.lit(0), blocks("n_outside") - 1)).alias("i"), dealt("n").alias("j"))
     outer = members.where("outside").select("band", "node", "component", "outside", dealt("n_outside").alias("i"), F.explode(F.sequence(F.lit(0), blocks("n") - 1)).alias("j"))
-    return inner.union(outer).join(sets.select("node", "low"), "node").groupBy("band", "i", "j").applyInPandas(compare, "a long, b long")
+    return inner.union(outer).join(sets, "node").groupBy("band", "i", "j").applyInPandas(compare, "a long, b long")
+
+
+def _open_buckets(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """Members of the buckets that hold more than one component: with it, whether it is not the bucket's main one, and counts."""
+    of = members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    main = of.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("other")).where("main < other").drop("other")
+    of = of.join(main, "band").withColumn("outside", F.col("component") != F.col("main")).drop("main")
+    return of.join(of.where("outside").groupBy("band").agg(F.count(F.lit(1)).alias("n_outside")), "band")
 
 
 def links(docs: DataFrame, nodes: DataFrame, size: int, similarity: float) -> DataFrame:
     """``node`` and ``component`` of all nodes with a link; ``nodes`` has node, key and bands."""
     banded = nodes.select("node", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("pivot")).where("n > 1")
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = keep(banded.join(shared, "band"))
     wanted = members.select("node").distinct().join(nodes.select("node", "key"), "node")
     sets = keep(_shingle_sets(docs, wanted, size))
 
-    votes = members.where("node <> pivot").groupBy("node", "pivot").agg(F.count(F.lit(1)).alias("votes"))
-    nearest = votes.groupBy("node").agg(F.max(F.struct("votes", "pivot")).alias("best")).select(F.col("node").alias("a"), F.col("best.pivot").alias("b"))
-    found = keep(_confirmed(nearest, sets, similarity))
-    joined = components(found)
-
-    of = members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    pivots = of.where("node = pivot").select("band", F.col("component").alias("main"))
-    outside = F.col("component") != F.col("main")
-    of = of.join(pivots, "band").withColumn("outside", outside)
-    still = of.groupBy("band").agg(F.sum(F.col("outside").cast("long")).alias("n_outside")).where("n_outside > 0")
-    of = keep(of.join(still, "band"))
-
-    few = of.where(F.col("n") <= FEW)
+    found = None
+    apart = members.withColumns({"component": F.col("node"), "outside": F.lit(True)})
+    for turn in range(PIVOTS):
+        drawn = F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), F.col("node").alias("pivot"), F.col("component").alias("of"))
+        pivots = apart.groupBy("band").agg(F.min(drawn).alias("p")).select("band", "p.pivot", "p.of")
+        votes = apart.join(pivots, "band").where("component <> of and (outside or component < of)").groupBy("node", "pivot").agg(F.count(F.lit(1)).alias("votes"))
+        nearest = votes.groupBy("node").agg(F.max(F.struct("votes", "pivot")).alias("best")).select(F.col("node").alias("a"), F.col("best.pivot").alias("b"))
+        new = _confirmed(nearest, sets, similarity)
+        found = keep(new if found is None else found.union(new))
+        joined = components(found)
+        apart = keep(_open_buckets(members, joined))
+
+    few = apart.where(F.col("n") <= FEW)
     right = few.select("band", F.col("node").alias("b"), F.col("component").alias("component_b"), F.col("outside").alias("outside_b"))
     pairs = few.where("outside").join(right, "band").where("component <> component_b and (not outside_b or node < b)").select(F.col("node").alias("a"), "b")
-    pairs = pairs.union(_large_buckets(of.where(F.col("n") > FEW), sets, similarity))
     rest = _confirmed(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets, similarity)
-    return components(found.union(rest))
+    return components(found.union(rest).union(_large_buckets(apart.where(F.col("n") > FEW), sets, similarity)))
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = 5, similarity: float = 0.8) -> DataFrame:
