@@ -34,13 +34,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardstats.llm.texts import Memo, Words, slices
+from wardstats.llm.texts import Sequences, Words, slices
 
 LONG, CHUNK = 4096, 512
 #: Bytes of new chunks worked out at once.
 PART = 1 << 17
-#: Pieces kept for reuse by one task.
-KEPT = 1 << 23
 SPACE = "▁"
 NEVER = -1e30
 
@@ -258,32 +256,6 @@ def _stretches(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(data, start, np.append(start[1:], len(data)) if len(start) else start, np.searchsorted(start, offsets))
 
 
-class _Store:
-    """Ids of stretches already encoded, one after the other; a stretch is known by its place and number."""
-
-    def __init__(self, encoder: Encoder):
-        self.encoder, self.memo, self.ids, self.size = encoder, Memo(1 << 62), [], 0
-
-    def _add(self, stretches: list[bytes]) -> np.ndarray:
-        found = self.encoder.encode(stretches)
-        sizes = np.array([len(f) for f in found], np.int64)
-        places = self.size + np.cumsum(sizes) - sizes
-        self.ids.append(np.concatenate(found))
-        self.size += int(sizes.sum())
-        return places << 28 | sizes
-
-    def encode(self, data: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
-        words = _stretches(data, offsets)
-        values = self.memo.of(words, self._add)
-        if not len(values):
-            return pa.ListArray.from_arrays(np.zeros(len(offsets), np.int32), pa.array([], pa.int32()))
-        self.ids = [np.concatenate(self.ids)]
-        sizes = values & (1 << 28) - 1
-        ends = np.cumsum(sizes)
-        ids = self.ids[0][np.arange(ends[-1]) + np.repeat((values >> 28) - ends + sizes, sizes)]
-        return pa.ListArray.from_arrays(np.concatenate([[0], ends])[words.first].astype(np.int32), pa.array(ids))
-
-
 def encode(docs: DataFrame, vocabulary: str, text: str = "text", name: str = "pieces") -> DataFrame:
     """``docs`` with the ids of each text's pieces under the model file at ``vocabulary``."""
     with open(vocabulary, "rb") as f:
@@ -291,13 +263,13 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", name: str = "pi
     at = docs.columns.index(text)
 
     def run(batches):
-        store = _Store(_encoder(content.value))
+        known = Sequences(_encoder(content.value).encode)
         for batch in batches:
             for start, stop, data, offsets in slices(batch.column(at)):
-                if store.size > KEPT:
-                    store = _Store(store.encoder)
-                rows = batch.slice(start, stop - start)
-                yield pa.RecordBatch.from_arrays([*rows.columns, store.encode(data, offsets)], [*batch.schema.names, name])
+                stretches = _stretches(data, offsets)
+                ids, ends = known.of(stretches)
+                pieces = pa.ListArray.from_arrays(ends[stretches.first].astype(np.int32), pa.array(ids))
+                yield pa.RecordBatch.from_arrays([*batch.slice(start, stop - start).columns, pieces], [*batch.schema.names, name])
 
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(name, T.ArrayType(T.IntegerType()))]))
 

@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstats.llm import exact_dedup, language_id, mixing, near_dedup, piece_coding, token_counts
+from wardstats.llm import (
+    causal_lm,
+    exact_dedup,
+    language_id,
+    license_scan,
+    mixing,
+    near_dedup,
+    piece_coding,
+    secret_scan,
+    token_counts,
+    vector_dedup,
+)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +61,25 @@ def piece_ids(spark: SparkSession, data_dir: str, tokenizers: str | None = None)
     """Every document as vocabulary pieces, and whether they decode to the same text; ``tokenizers`` defaults to TOKENIZER_DIR."""
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return piece_coding.encode_exactly(documents(spark, data_dir).select("doc_id", "text"), path)
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return license_scan.scan(documents(spark, data_dir)).withColumnRenamed("id", "doc_id")
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, as spans."""
+    return secret_scan.scan(documents(spark, data_dir)).withColumnRenamed("id", "doc_id")
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector its links at a cosine of 0.9 or more and the group they form."""
+    return vector_dedup.linked_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), 0.9).withColumnRenamed("id", "vec_id")
+
+
+def text_scores(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's log probability, learnt from those not held out; ``tokenizers`` defaults to TOKENIZER_DIR."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    docs = documents(spark, data_dir).withColumn("held_out", language_id.held_out(F.col("doc_id"), 7))
+    return causal_lm.score(docs, "held_out", path).withColumnRenamed("id", "doc_id")

@@ -175,3 +175,32 @@ def text_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """The sum of word values over each text."""
     total = np.concatenate([np.zeros(1, values.dtype), np.cumsum(values)])
     return total[first[1:]] - total[first[:-1]]
+
+
+class Sequences:
+    """The ids that ``encode`` gives for words, each worked out once; forgets all beyond ``most`` ids."""
+
+    def __init__(self, encode, most: int = 1 << 23):
+        self.encode, self.most = encode, most
+        self._clear()
+
+    def _clear(self) -> None:
+        self.memo, self.ids, self.size = Memo(1 << 62), [np.empty(0, np.int32)], 0
+
+    def _add(self, words: list[bytes]) -> np.ndarray:
+        found = self.encode(words)
+        sizes = np.array([len(f) for f in found], np.int64)
+        places = self.size + np.cumsum(sizes) - sizes
+        self.ids.append(np.concatenate(found).astype(np.int32))
+        self.size += int(sizes.sum())
+        return places << 28 | sizes
+
+    def of(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """All words' ids one after the other, and the number of ids up to each word."""
+        if self.size > self.most:
+            self._clear()
+        values = self.memo.of(words, self._add)
+        self.ids = [np.concatenate(self.ids)]
+        sizes = values & (1 << 28) - 1
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        return self.ids[0][np.arange(ends[-1]) + np.repeat((values >> 28) - ends[:-1], sizes)], ends
