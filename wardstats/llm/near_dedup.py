@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstats.llm.components import components
-from wardstats.llm.texts import ASCII_LOWER, keep, mix, slices, split_words, with_text_digest
+from wardstats.llm.texts import ASCII_LOWER, keep, keep_spread, mix, slices, split_words, with_text_digest
 
 #: A pair at similarity 0.8 shares none of the bands with probability (1 - 0.8**6)**36 = 2e-5; near copies lie higher.
 BANDS, BAND_ROWS = 36, 6
@@ -252,7 +252,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
     linked = links(docs, nodes, words, similarity)
     parts = named.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = parts.groupBy("component").agg(F.min("least").alias("component_id"))
-    parts = parts.join(least, "component").select("key", "component_id")
+    parts = keep_spread(parts.join(least, "component").select("key", "component_id"))
     return (
         rows.where("n_shingles > 0")
         .join(parts, "key", "left")

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from wardstats.session import checkpoint_root
@@ -140,9 +140,13 @@ def keep(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def partitions(spark: SparkSession) -> int:
-    """The number of partitions that shuffles of this session have."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def keep_spread(df: DataFrame) -> DataFrame:
+    """Like ``keep``, with the rows dealt anew, whatever their keys.
+
+    A join would otherwise follow the table's old partitioning, and adaptive
+    execution could not split a key that is frequent on the other side.
+    """
+    return keep(df).repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 class Memo:
