@@ -109,7 +109,7 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             for start, stop, data, offsets in slices(batch.column("text")):
                 words = split_words(data, offsets)
-                hashes, raw = words.hashes(), data.tobytes()
+                hashes, raw = words.hashes, data.tobytes()
                 sets = [shingles(hashes[a:b], size) for a, b in zip(words.first[:-1], words.first[1:])]
                 columns = (
                     [_word_key(raw[a:b]) for a, b in zip(offsets[:-1], offsets[1:])],
@@ -134,7 +134,7 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             for start, stop, data, offsets in slices(batch.column("text").cast("string")):
                 words = split_words(data, offsets)
-                hashes = words.hashes()
+                hashes = words.hashes
                 found = [shingles(hashes[a:b], size) for a, b in zip(words.first[:-1], words.first[1:])]
                 low = [signature(s).astype(np.uint16).tobytes() for s in found]
                 yield pa.RecordBatch.from_arrays(

@@ -69,7 +69,7 @@ class Vocabulary:
         self.longest = max(4, *(len(self.bytes[i]) for i in normal))
         data = np.frombuffer(b"".join(self.bytes[i] for i in normal), np.uint8)
         ends = np.cumsum([len(self.bytes[i]) for i in normal])
-        hashes = Words(data, np.concatenate([[0], ends[:-1]]), ends, np.array([0, len(normal)])).hashes()
+        hashes = Words(data, np.concatenate([[0], ends[:-1]]), ends, np.array([0, len(normal)])).hashes
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(normal, np.int32)[order]
         self.scores = np.array([model.get_score(int(i)) for i in self.ids], np.float32)
@@ -87,7 +87,7 @@ class Vocabulary:
         room = np.arange(1, n + 1) - np.repeat(starts, np.diff(starts, append=n))
         for length in range(1, min(most, n) + 1):
             end = np.flatnonzero(room >= length) + 1
-            hashes = Words(data, end - length, end, end).hashes()
+            hashes = Words(data, end - length, end, end).hashes
             some = self.maybe[hashes >> np.uint64(44)]
             end, hashes = end[some], hashes[some]
             at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,7 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
+    @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word: a polynomial over its bytes' random values, scrambled."""
         n = len(self.data)
@@ -157,7 +159,7 @@ class Memo:
 
     def of(self, words: Words, work) -> np.ndarray:
         """One value for each word; ``work(list of words as bytes)`` gives those of words not met before."""
-        hashes, first, inverse = np.unique(words.hashes(), return_index=True, return_inverse=True)
+        hashes, first, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
         at = np.searchsorted(self.hashes, hashes)
         at[at == len(self.hashes)] = 0
         known = self.hashes[at] == hashes if len(self.hashes) else np.zeros(len(hashes), bool)
