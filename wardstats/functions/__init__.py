@@ -1,7 +1,7 @@
 """Scalar column expressions: text cleaning, day-first dates, decimal-comma numbers, rounding."""
 
 from wardstats.functions.dates import BoundError, bound_literal, french_day, parse_bound, parse_stay_date
-from wardstats.functions.numbers import as_long, half_even, parse_decimal, pct, rounded_ratio, thousands
+from wardstats.functions.numbers import exact_mean, half_even, id_text, parse_decimal, pct, rounded_ratio, thousands
 from wardstats.functions.text import (
     KINDS,
     MISSING_MARKERS,
@@ -20,11 +20,12 @@ __all__ = [
     "MISSING_MARKERS",
     "MISSING_UNIT",
     "PROCEDURE_KIND",
-    "as_long",
     "bound_literal",
     "diagnosis_kind",
     "french_day",
+    "exact_mean",
     "half_even",
+    "id_text",
     "is_session",
     "normalize_unit",
     "parse_bound",

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from wardstats.functions.text import present
 
 # A stay date once every '-' is read as '/': day-first or year-first, with an
-# optional time of day. One pattern tests the shape; the parts are then split
+# optional time of day, and nothing after it, not even a line break. One pattern tests the shape; the parts are then split
 # on the separators and the year is recognised by its four digits.
 _STAY_DATE = (
     r"^([0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{4}/[0-9]{1,2}/[0-9]{1,2})"
-    r"( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?$"
+    r"( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?\z"
 )
 
 
@@ -107,7 +107,7 @@ def parse_bound(bound) -> _dt.datetime | None:
         return None
     text = text.replace("-", "/")
     for pattern, fields in _BOUND_LAYOUTS:
-        match = pattern.match(text)
+        match = pattern.fullmatch(text)
         if not match:
             continue
         parts = dict(zip(fields, (int(g) for g in match.groups()[: len(fields)])))

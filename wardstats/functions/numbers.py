@@ -9,7 +9,7 @@ from wardstats.functions.text import present
 
 # A plain decimal number once ',' has been read as '.': sign, digits, an
 # optional fraction and exponent. Anything else (spaces, suffixes) is unreadable.
-_DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_decimal(c: Column) -> Column:
@@ -18,9 +18,28 @@ def parse_decimal(c: Column) -> Column:
     return F.when(text.rlike(_DECIMAL_PATTERN), text.try_cast("double"))
 
 
-def as_long(c: Column) -> Column:
-    """An id column as bigint, whether the extract typed it or left it as text."""
-    return present(c).try_cast("long")
+def id_text(c: Column) -> Column:
+    """A text id in one form: whole numbers as plain digits (``'007'`` is ``'7'``), any other text as written."""
+    text = present(c)
+    return F.coalesce(text.try_cast("long").cast("string"), text)
+
+
+def exact_mean(x: Column, digits: int) -> Column:
+    """Aggregate: the mean of doubles rounded half to even, whatever the order of the rows.
+
+    Values are summed as decimals, each in its shortest decimal form, and the
+    exact ratio is rounded once. Should a value need over 14 whole digits or 6
+    decimals, the mean of the doubles is rounded instead.
+    """
+    parts = x.cast("string").try_cast("decimal(20,6)")
+    scaled, count = F.sum(parts) * F.lit(10**digits), F.count(x).cast("decimal(20,0)")
+    n = F.when(count > 0, count)
+    rest = F.pmod(scaled, n)
+    whole = ((scaled - rest) / n).cast("decimal(38,0)")
+    odd = F.pmod(whole, F.lit(2)) == 1
+    rounded = whole + F.when((rest * 2 > n) | ((rest * 2 == n) & odd), 1).otherwise(0)
+    exact = rounded.cast("double") / F.lit(float(10**digits))
+    return F.when(F.count_if(parts.cast("double") == x) == F.count(x), exact).otherwise(half_even(F.avg(x), digits))
 
 
 def rounded_ratio(num: Column, den: Column, digits: int = 1) -> Column:

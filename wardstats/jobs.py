@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardstats.functions import KINDS
 from wardstats.operators import activity, coding, cohort, quality
 from wardstats.plans import report, run
 from wardstats.plans.measures import ReportParams, UnitMeasures
@@ -22,20 +23,21 @@ from wardstats.sources.extracts import Extracts, open_extracts, raw_stays
 Job = Callable[..., DataFrame]
 
 
-def _split(params: dict) -> tuple[str, ReportParams]:
-    layout = params.pop("layout", "parquet")
-    return layout, ReportParams().with_(**params)
+def _split(params: dict) -> tuple[dict[str, str], ReportParams]:
+    """How the extracts are stored (``layout``, ``encoding``), and the report parameters."""
+    stored = {k: params.pop(k) for k in ("layout", "encoding") if k in params}
+    return stored, ReportParams().with_(**params)
 
 
 def measures(spark: SparkSession, data_dir: str, **params) -> UnitMeasures:
     """The lazily built measure tables of the extracts in ``data_dir``."""
-    layout, p = _split(dict(params))
-    return UnitMeasures(open_extracts(spark, data_dir, layout), p)
+    stored, p = _split(dict(params))
+    return UnitMeasures(open_extracts(spark, data_dir, **stored), p)
 
 
 def _extracts(spark: SparkSession, data_dir: str, params: dict) -> tuple[Extracts, ReportParams]:
-    layout, p = _split(dict(params))
-    return open_extracts(spark, data_dir, layout), p
+    stored, p = _split(dict(params))
+    return open_extracts(spark, data_dir, **stored), p
 
 
 # ---------------------------------------------------------------- reading
@@ -79,8 +81,8 @@ def session_stays(spark: SparkSession, data_dir: str, **params) -> DataFrame:
 
 def stay_parse_rejects(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     """Stay dates and durations present in the extract but unreadable."""
-    layout = params.get("layout", "parquet")
-    return quality.stay_parse_rejects(raw_stays(spark, data_dir, layout))
+    layout, encoding = params.get("layout", "parquet"), params.get("encoding", "UTF-8")
+    return quality.stay_parse_rejects(raw_stays(spark, data_dir, layout, encoding))
 
 
 def orphan_child_rows(spark: SparkSession, data_dir: str, **params) -> DataFrame:
@@ -167,12 +169,14 @@ def stay_procedures(spark: SparkSession, data_dir: str, **params) -> DataFrame:
 
 def code_counts(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     """Occurrences of every code per unit and kind."""
-    return measures(spark, data_dir, **params).counts
+    m = measures(spark, data_dir, **params)
+    return activity.selected(m.counts, m.params.units)
 
 
 def dp_dr_pairs(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     """Every principal diagnosis paired with every related diagnosis of the same stay."""
-    return coding.dp_dr_pair_rows(measures(spark, data_dir, **params).stay_codes)
+    m = measures(spark, data_dir, **params).only("dp", "dr")
+    return activity.selected(coding.dp_dr_pair_rows(m.stay_codes), m.params.units)
 
 
 # ---------------------------------------------------------------- stay measures
@@ -180,7 +184,8 @@ def dp_dr_pairs(spark: SparkSession, data_dir: str, **params) -> DataFrame:
 
 def _stay_measure(name: str, columns: tuple[str, ...], doc: str) -> Job:
     def job(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-        return measures(spark, data_dir, **params).stay_stats.select("unit", *columns)
+        m = measures(spark, data_dir, **params)
+        return activity.selected(m.stay_stats, m.params.units).select("unit", *columns)
 
     job.__name__ = job.__qualname__ = name
     job.__doc__ = doc
@@ -232,7 +237,9 @@ def period_label(spark: SparkSession, data_dir: str, **params) -> DataFrame:
 
 def _code_measure(name: str, doc: str) -> Job:
     def job(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-        return measures(spark, data_dir, **params).code_measures.select("unit", name)
+        kind = name.split("_")[0]
+        m = measures(spark, data_dir, **params).only(kind, with_kind_stays=name in ("das_stays", "das_pct", "act_stays", "act_pct"))
+        return activity.selected(m.code_measures, m.params.units).select("unit", name)
 
     job.__name__ = job.__qualname__ = name
     job.__doc__ = doc
@@ -271,7 +278,8 @@ act_rare_pct = _code_measure("act_rare_pct", "Number of rare procedure codes per
 
 def _ranking(kind: str) -> Job:
     def job(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-        return measures(spark, data_dir, **params).ranked(kind)
+        m = measures(spark, data_dir, **params).only(kind)
+        return activity.selected(m.ranked(kind), m.params.units)
 
     job.__name__ = job.__qualname__ = f"top_{kind}"
     job.__doc__ = f"The N most frequent {kind} codes of each unit, ranked (N = top_{kind})."
@@ -286,7 +294,8 @@ top_act = _ranking("act")
 
 def top_dp_dr_pairs(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     """The N most frequent (principal, related) diagnosis pairs per unit (N = top_pairs)."""
-    return measures(spark, data_dir, **params).ranked_pairs
+    m = measures(spark, data_dir, **params).only("dp", "dr")
+    return activity.selected(m.ranked_pairs, m.params.units)
 
 
 # ---------------------------------------------------------------- report tables
@@ -319,7 +328,10 @@ def sorted_summary(spark: SparkSession, data_dir: str, column: str = "unit", asc
 
 def _view(name: str) -> Job:
     def job(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-        return report.view(unit_summary(spark, data_dir, **params), name)
+        m, kind = measures(spark, data_dir, **params), name[5:]
+        if kind in KINDS:
+            m = m.only(kind, with_kind_stays=kind in ("das", "act"))
+        return report.view(report.unit_summary(m), name)
 
     job.__name__ = job.__qualname__ = name
     job.__doc__ = f"The {name[5:]} columns of the unit summary."

@@ -16,7 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardstats.functions import french_day, half_even, is_session, pct, thousands
+from wardstats.functions import exact_mean, french_day, is_session, pct, thousands
 
 _QUARTILES = [0.25, 0.5, 0.75]
 
@@ -35,7 +35,7 @@ def unit_stay_stats(cohort: DataFrame) -> DataFrame:
         F.max("pmr_enddate").alias("last_end"),
         F.count_if(is_session(F.col("ghm"))).alias("n_sessions"),
         quartiles.alias("_q"),
-        F.avg("pmr_duration").alias("_mean"),
+        exact_mean(F.col("pmr_duration"), 2).alias("duration_mean"),
         F.min("pmr_duration").alias("duration_min"),
         F.max("pmr_duration").alias("duration_max"),
     )
@@ -46,7 +46,7 @@ def unit_stay_stats(cohort: DataFrame) -> DataFrame:
         "last_end",
         "n_sessions",
         F.col("_q")[1].alias("median_duration"),
-        half_even(F.col("_mean"), 2).alias("duration_mean"),
+        "duration_mean",
         "duration_min",
         F.col("_q")[0].alias("duration_q1"),
         F.col("_q")[1].alias("duration_median"),
@@ -64,11 +64,6 @@ def unit_stay_counts(cohort: DataFrame) -> DataFrame:
     return cohort.groupBy("unit").agg(F.count(F.lit(1)).alias("n_stays"))
 
 
-def cohort_total(stay_stats: DataFrame) -> DataFrame:
-    """One row: ``total_stays``, the number of cohort rows over all units (0 when empty)."""
-    return stay_stats.agg(F.coalesce(F.sum("n_stays"), F.lit(0)).cast("long").alias("total_stays"))
-
-
 def with_shares(stay_stats: DataFrame) -> DataFrame:
     """Adds ``activity_pct`` (share of all cohort rows) and ``session_pct`` to unit stats.
 

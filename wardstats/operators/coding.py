@@ -11,9 +11,9 @@ the number of code rows each stay contributes per code. From there:
 * Ranked lists use a window over the (small, already aggregated) counts; a
   ``rank <= N`` filter lets Spark cut each partition to its top rows before
   the shuffle.
-* Pairs are formed per stay from distinct codes with their multiplicities,
-  so the join emits one row per distinct (DP, DR) code pair of a stay, never
-  one per pair of input rows.
+* Pairs are formed inside each stay from distinct codes with their
+  multiplicities: one row per distinct (DP, DR) code pair of a stay, never one
+  per pair of input rows.
 """
 
 from __future__ import annotations
@@ -77,7 +77,7 @@ def kind_measures(counts: DataFrame, rare_dp_max: int = 1, rare_act_max: int = 1
 
 
 def unit_code_measures(
-    unit_stats: DataFrame, kind_stats: DataFrame, kind_stays_df: DataFrame
+    unit_stats: DataFrame, kind_stats: DataFrame, kind_stays_df: DataFrame | None
 ) -> DataFrame:
     """``unit_stats`` widened with the 19 code measures of the summary plus the detail counts.
 
@@ -86,10 +86,14 @@ def unit_code_measures(
     passed here and widened in one join. ``kind_stats`` and
     ``kind_stays_df`` are small per-(unit, kind) tables, widened by
     conditional aggregation. Units lacking a kind get 0, 0.0 or the kind's
-    "none" label. The joins are between per-unit tables; Spark's adaptive
+    "none" label. Without ``kind_stays_df``, stays with a code count as 0.
+    The joins are between per-unit tables; Spark's adaptive
     execution broadcasts them when their measured size allows.
     """
-    joined = kind_stats.join(kind_stays_df, ["unit", "kind"], "inner")
+    if kind_stays_df is None:
+        joined = kind_stats.withColumn("n_kind_stays", F.lit(0).cast("long"))
+    else:
+        joined = kind_stats.join(kind_stays_df, ["unit", "kind"], "inner")
 
     def pick(kind: str, column: str):
         return F.max(F.when(F.col("kind") == kind, F.col(column))).alias(f"{kind}_{column}")
@@ -175,22 +179,30 @@ def ranked_codes_all_kinds(counts: DataFrame, top_by_kind: dict[str, int]) -> Da
     return ranked.where(F.col("rank") <= limit).select("unit", "kind", "rank", "code", "n")
 
 
+def _stay_pairs(stay_codes: DataFrame, explode_dr) -> DataFrame:
+    """``(pmr_id, unit, dp, m_dp, dr, m_dr)``: the distinct DP and DR codes of each stay, paired inside the stay.
+
+    One grouping on the stay, whose codes are few, instead of a join of the DP
+    rows with the DR rows; the codes are read and joined to the cohort once.
+    """
+    def codes(kind: str):
+        return F.collect_list(F.when(F.col("kind") == kind, F.struct("code", "m"))).alias(kind)
+
+    stays = stay_codes.groupBy("pmr_id", "unit").agg(codes("dp"), codes("dr"))
+    pairs = stays.select("pmr_id", "unit", "dr", F.explode("dp").alias("p")).select("pmr_id", "unit", "p", explode_dr("dr").alias("r"))
+    return pairs.select("pmr_id", "unit", F.col("p.code").alias("dp"), F.col("p.m").alias("m_dp"), F.col("r.code").alias("dr"), F.col("r.m").alias("m_dr"))
+
+
 def dp_dr_pair_rows(stay_codes: DataFrame) -> DataFrame:
     """``(pmr_id, unit, dp, dr)``: every DP row paired with every DR row of the same stay.
 
     A DP with no DR on its stay gives one row with a null ``dr``. Rows repeat
-    as the input rows do (a stay row given twice pairs four times): the join
-    runs on distinct codes per stay with their multiplicities, and the
-    repeats are generated locally afterwards, one side at a time, so no array
-    grows with the product of a heavily repeated stay's two multiplicities.
+    as the input rows do (a stay row given twice pairs four times): pairs are
+    formed of distinct codes with their multiplicities, and the repeats are
+    generated locally afterwards, one side at a time, so no array grows with
+    the product of a heavily repeated stay's two multiplicities.
     """
-    dp = stay_codes.where(F.col("kind") == "dp").select(
-        "pmr_id", "unit", F.col("code").alias("dp"), F.col("m").alias("m_dp")
-    )
-    dr = stay_codes.where(F.col("kind") == "dr").select(
-        "pmr_id", "unit", F.col("code").alias("dr"), F.col("m").alias("m_dr")
-    )
-    pairs = dp.join(dr, ["pmr_id", "unit"], "left")
+    pairs = _stay_pairs(stay_codes, F.explode_outer)
     dp_copies = F.explode(F.array_repeat(F.lit(True), F.col("m_dp").cast("int"))).alias("_dp_copy")
     dr_copies = F.explode(F.array_repeat(F.lit(True), F.coalesce(F.col("m_dr"), F.lit(1)).cast("int"))).alias("_dr_copy")
     return (
@@ -202,17 +214,8 @@ def dp_dr_pair_rows(stay_codes: DataFrame) -> DataFrame:
 
 def pair_counts(stay_codes: DataFrame) -> DataFrame:
     """``(unit, dp, dr, n)``: number of DP x DR row pairs per unit, from per-stay multiplicities."""
-    dp = stay_codes.where(F.col("kind") == "dp").select(
-        "pmr_id", "unit", F.col("code").alias("dp"), F.col("m").alias("m_dp")
-    )
-    dr = stay_codes.where(F.col("kind") == "dr").select(
-        "pmr_id", "unit", F.col("code").alias("dr"), F.col("m").alias("m_dr")
-    )
-    return (
-        dp.join(dr, ["pmr_id", "unit"], "inner")
-        .groupBy("unit", "dp", "dr")
-        .agg(F.sum(F.col("m_dp") * F.col("m_dr")).cast("long").alias("n"))
-    )
+    pairs = _stay_pairs(stay_codes, F.explode)
+    return pairs.groupBy("unit", "dp", "dr").agg(F.sum(F.col("m_dp") * F.col("m_dr")).cast("long").alias("n"))
 
 
 def ranked_pairs(pairs: DataFrame, unit_dr_rows: DataFrame, top_n: int) -> DataFrame:

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstats.functions import as_long, parse_decimal, present
+from wardstats.functions import parse_decimal, present
 from wardstats.functions.dates import stay_date_from_parts, stay_date_parts
+from wardstats.sources.extracts import stay_id
 
 def stay_parse_rejects(raw_stays: DataFrame) -> DataFrame:
     """``(pmr_id, column, value)``: stay values present but unreadable as a date or duration.
@@ -21,7 +22,7 @@ def stay_parse_rejects(raw_stays: DataFrame) -> DataFrame:
     rejects are kept. Missing values (empty, ``NA``...) are not rejects.
     """
     staged = raw_stays.select(
-        as_long(F.col("pmr_id")).alias("pmr_id"),
+        stay_id(raw_stays).alias("pmr_id"),
         present(F.col("pmr_startdate")).alias("_start_text"),
         present(F.col("pmr_enddate")).alias("_end_text"),
         present(F.col("pmr_duration")).alias("_duration_text"),
@@ -47,8 +48,9 @@ def stay_parse_rejects(raw_stays: DataFrame) -> DataFrame:
 def orphan_child_rows(stays: DataFrame, diagnoses: DataFrame, procedures: DataFrame) -> DataFrame:
     """``(source, row_id, pmsi_rum_pmr_id)``: diagnosis and procedure rows whose stay id matches no stay.
 
-    A null stay id is an orphan too. One anti join on the stay id against the
-    distinct stay ids (de-duplicated map-side before the shuffle).
+    A null stay id is an orphan too; such rows bypass the join, where they
+    would all meet in one task. The others take one anti join on the stay id
+    against the distinct stay ids (de-duplicated map-side before the shuffle).
     """
     children = diagnoses.select(
         F.lit("diagnoses").alias("source"), F.col("prd_id").alias("row_id"), "pmsi_rum_pmr_id"
@@ -56,4 +58,6 @@ def orphan_child_rows(stays: DataFrame, diagnoses: DataFrame, procedures: DataFr
         procedures.select(F.lit("procedures").alias("source"), F.col("pra_id").alias("row_id"), "pmsi_rum_pmr_id")
     )
     stay_ids = stays.where(F.col("pmr_id").isNotNull()).select(F.col("pmr_id").alias("stay_id")).distinct()
-    return children.join(stay_ids, children["pmsi_rum_pmr_id"] == stay_ids["stay_id"], "left_anti")
+    known = children.where(F.col("pmsi_rum_pmr_id").isNotNull())
+    unmatched = known.join(stay_ids, known["pmsi_rum_pmr_id"] == stay_ids["stay_id"], "left_anti")
+    return unmatched.union(children.where(F.col("pmsi_rum_pmr_id").isNull()))

@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardstats.functions import KINDS
 from wardstats.operators import activity, coding, cohort
 from wardstats.sources.extracts import Extracts
 
@@ -65,6 +66,15 @@ class UnitMeasures:
 
     extracts: Extracts
     params: ReportParams = field(default_factory=ReportParams)
+    kinds: tuple[str, ...] = KINDS
+    with_kind_stays: bool = True
+
+    def only(self, *kinds: str, with_kind_stays: bool = True) -> "UnitMeasures":
+        """The same measures from codes of these kinds alone, so that nothing else is read once the cohort is formed.
+
+        Without ``with_kind_stays``, the counts of stays with a code are left out as well.
+        """
+        return UnitMeasures(self.extracts, self.params, kinds, with_kind_stays)
 
     @cached_property
     def cohort(self) -> DataFrame:
@@ -84,7 +94,8 @@ class UnitMeasures:
     @cached_property
     def stay_codes(self) -> DataFrame:
         e = self.extracts
-        return cohort.stay_code_multiplicity(self.cohort, e.diagnoses, e.procedures, self.params.fold_case)
+        codes = cohort.stay_code_multiplicity(self.cohort, e.diagnoses, e.procedures, self.params.fold_case)
+        return codes if self.kinds == KINDS else codes.where(F.col("kind").isin(*self.kinds))
 
     @cached_property
     def counts(self) -> DataFrame:
@@ -95,7 +106,9 @@ class UnitMeasures:
         return coding.kind_measures(self.counts, self.params.rare_dp_max, self.params.rare_act_max)
 
     @cached_property
-    def kind_stays(self) -> DataFrame:
+    def kind_stays(self) -> DataFrame | None:
+        if not self.with_kind_stays:
+            return None
         return coding.kind_stays(self.stay_codes)
 
     @cached_property

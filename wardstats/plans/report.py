@@ -126,12 +126,6 @@ DETAIL_SCHEMA = T.StructType(
 )
 
 
-def view_schema(name: str) -> T.StructType:
-    """Schema of one themed view of the summary."""
-    fields = {f.name: f for f in SUMMARY_SCHEMA.fields}
-    return T.StructType([fields[c] for c in VIEW_COLUMNS[name]])
-
-
 def unit_summary(m: UnitMeasures) -> DataFrame:
     """One row per selected cohort unit with its 27 activity and coding measures.
 

@@ -33,24 +33,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared checkpoint folder (not created yet)."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-
-
-def build_session(master: str | None = None, app_name: str = "wardstats", shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with adaptive execution on, session time zone UTC and the web UI off.
-
-    ``master`` and ``shuffle_partitions`` are only set when given; on a
-    cluster they normally come from the submit configuration.
-    """
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-    )
-    if master:
-        builder = builder.master(master)
-    if shuffle_partitions:
-        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    return builder.getOrCreate()

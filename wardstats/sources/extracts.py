@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardstats.functions import as_long, parse_decimal, present
+from wardstats.functions import id_text, parse_decimal, present
 from wardstats.functions.dates import stay_date_from_parts, stay_date_parts
 
 STAY_COLUMNS = ("pmr_id", "pmr_um", "pmr_startdate", "pmr_enddate", "pmr_duration", "ghm")
@@ -60,11 +60,11 @@ EXTRACT_FILES = {
 }
 
 
-def load_raw(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
-    """Load one extract without typing it: CSV (header, ``;``, all text) or Parquet."""
+def load_raw(spark: SparkSession, path: str, fmt: str | None = None, encoding: str = "UTF-8") -> DataFrame:
+    """Load one extract without typing it: CSV (header, ``;``, all text, quotes doubled inside quotes) or Parquet."""
     fmt = fmt or ("csv" if str(path).lower().endswith(".csv") else "parquet")
     if fmt == "csv":
-        return spark.read.csv(str(path), header=True, sep=";", inferSchema=False, encoding="UTF-8")
+        return spark.read.csv(str(path), header=True, sep=";", inferSchema=False, encoding=encoding, quote='"', escape='"')
     if fmt == "parquet":
         return spark.read.parquet(str(path))
     raise ValueError(f"unknown extract format {fmt!r}; use 'csv' or 'parquet'")
@@ -82,10 +82,11 @@ def _field_type(raw: DataFrame, name: str) -> T.DataType:
 
 
 def _id(raw: DataFrame, name: str, table: str) -> Column:
+    """An id: bigint if the extract stores whole numbers, else text, so that ids such as ``A1`` keep their rows."""
     c = _column(raw, name, table)
     if isinstance(_field_type(raw, name), T.IntegralType):
         return c.cast("long")
-    return as_long(c)
+    return id_text(c)
 
 
 def _is_typed_date(raw: DataFrame, name: str) -> bool:
@@ -159,6 +160,11 @@ def read_procedures(raw: DataFrame) -> DataFrame:
     )
 
 
+def stay_id(raw: DataFrame) -> Column:
+    """The id of a raw stay row, as ``read_stays`` gives it."""
+    return _id(raw, "pmr_id", "stays")
+
+
 @dataclass(frozen=True)
 class Extracts:
     """The three typed extracts of one discharge data set."""
@@ -180,20 +186,20 @@ def extract_paths(folder: str, layout: str = "parquet") -> dict[str, str]:
     return {table: f"{base}/{name}" for table, name in EXTRACT_FILES[layout].items()}
 
 
-def open_extracts(spark: SparkSession, folder: str, layout: str = "parquet") -> Extracts:
+def open_extracts(spark: SparkSession, folder: str, layout: str = "parquet", encoding: str = "UTF-8") -> Extracts:
     """Read and type the three extracts stored in ``folder``."""
     paths = extract_paths(folder, layout)
     fmt = "csv" if layout == "csv" else "parquet"
     return Extracts.from_raw(
-        load_raw(spark, paths["stays"], fmt),
-        load_raw(spark, paths["diagnoses"], fmt),
-        load_raw(spark, paths["procedures"], fmt),
+        load_raw(spark, paths["stays"], fmt, encoding),
+        load_raw(spark, paths["diagnoses"], fmt, encoding),
+        load_raw(spark, paths["procedures"], fmt, encoding),
     )
 
 
-def raw_stays(spark: SparkSession, folder: str, layout: str = "parquet") -> DataFrame:
+def raw_stays(spark: SparkSession, folder: str, layout: str = "parquet", encoding: str = "UTF-8") -> DataFrame:
     """The stay extract of ``folder`` as loaded, before typing."""
-    return load_raw(spark, extract_paths(folder, layout)["stays"], "csv" if layout == "csv" else "parquet")
+    return load_raw(spark, extract_paths(folder, layout)["stays"], "csv" if layout == "csv" else "parquet", encoding)
 
 
 __all__ = [
@@ -212,4 +218,5 @@ __all__ = [
     "read_diagnoses",
     "read_procedures",
     "read_stays",
+    "stay_id",
 ]

@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,9 +74,16 @@ def write_run(
     return run_id
 
 
-def latest_run(spark: SparkSession, target: str) -> str | None:
-    """Id of the latest committed run under ``target``, or ``None`` if there is none."""
-    commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{_base(target)}/_commits")
+def latest_run(spark: SparkSession, target: str, table: str | None = None) -> str | None:
+    """Id of the latest committed run under ``target`` (that wrote ``table``, if given), or ``None`` if there is none."""
+    try:
+        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{_base(target)}/_commits")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    if table is not None:
+        commits = commits.where(F.array_contains("tables", table))
     row = commits.agg(F.max("run_id").alias("run_id")).first()
     return row["run_id"] if row else None
 
@@ -83,13 +91,13 @@ def latest_run(spark: SparkSession, target: str) -> str | None:
 def read_table(
     spark: SparkSession, target: str, name: str, schema: T.StructType, run_id: str | None = None
 ) -> DataFrame:
-    """One report table of a run (the latest committed by default), typed by ``schema``.
+    """One report table of a run (by default the latest committed one that wrote it), typed by ``schema``.
 
     Passing the schema keeps folder-encoded values as text: a unit ``0200``
     read back from its folder name stays ``'0200'``.
     """
-    run_id = run_id or latest_run(spark, target)
+    run_id = run_id or latest_run(spark, target, name)
     if run_id is None:
-        raise FileNotFoundError(f"no committed report run under {target!r}")
+        raise FileNotFoundError(f"no committed run with table {name!r} under {target!r}")
     path = table_path(target, run_id, name)
     return spark.read.schema(schema).option("basePath", path).parquet(path).select(*schema.fieldNames())
