@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from wardstats.llm.texts import keep
 
 
+def _state(edges: DataFrame) -> tuple:
+    """A fingerprint of the set of edges, to see whether a step changed it."""
+    parts = [F.sum(F.xxhash64("u", "v", F.lit(i)).cast("decimal(20,0)")) for i in range(2)]
+    return tuple(edges.agg(F.count(F.lit(1)), *parts).first())
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (the smallest node reachable) of every node in ``links`` (columns ``a``, ``b``).
 
@@ -17,7 +23,8 @@ def components(links: DataFrame) -> DataFrame:
     The steps needed grow with the logarithm of a component's width.
     """
     edges = keep(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
-    while True:
+    state = None
+    while state != (state := _state(edges)):
         both = edges.union(edges.select("v", "u"))
         smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
@@ -29,10 +36,7 @@ def components(links: DataFrame) -> DataFrame:
             .where("u <> v")
             .distinct()
         )
-        after = keep(small)
-        if after.count() == edges.count() and after.join(edges, ["u", "v"], "left_anti").isEmpty():
-            break
-        edges = after
+        edges = keep(small)
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     )

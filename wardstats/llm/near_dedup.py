@@ -41,7 +41,7 @@ BANDS, BAND_ROWS = 36, 6
 #: Signature values compared at a time, and the accepted chance of dropping a similar pair there.
 BATCH, MISS = 24, 1e-6
 #: Pivots that a node is compared with, one after the other, while it is apart from a bucket's main component.
-PIVOTS = 4
+PIVOTS = 2
 #: Buckets up to this size list their open pairs; larger ones are compared in blocks of BLOCK nodes.
 FEW, BLOCK = 24, 512
 
