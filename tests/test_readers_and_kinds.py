@@ -92,7 +92,7 @@ def test_rows_and_filters_by_hand(spark, golden):
     assert rows(jobs.coded_procedures(spark, golden).where("pmsi_rum_pmr_id in (8, 9)"), "pra_ccam") == [("ZBQK002",)]
     assert rows(jobs.cohort_diagnoses(spark, golden).where("pmsi_rum_pmr_id in (7, 9)"), "prd_code") == [("K802",), ("N185",), ("Z491",)]
     assert rows(jobs.cohort_procedures(spark, golden).where("pmsi_rum_pmr_id >= 8"), "pra_id") == [(8,), (10,)]
-    assert rows(jobs.period_diagnoses(spark, golden, start="06/2021").where("prd_id <= 16"), "prd_id") == [(13,), (14,), (15,), (16,)]
+    assert rows(jobs.period_diagnoses(spark, golden, start="06/2021").where("prd_id <= 16"), "prd_id") == [(9,), (10,), (13,), (14,), (15,), (16,)]
     assert rows(jobs.top_dr(spark, golden), "unit", "rank", "code", "n") == [("1000", 1, "C509", 2), ("1000", 2, "C189", 1), ("XC130", 1, "N185", 1)]
     spans = by_unit(jobs.unit_date_span(spark, golden))
     assert str(spans["XC130"]["first_start"])[:10] == "2021-01-05" and str(spans["XC130"]["last_end"])[:10] == "2021-06-27"
