@@ -43,7 +43,7 @@ BATCH, MISS = 24, 1e-6
 #: Pivots that a node is compared with, one after the other, while it is apart from a bucket's main component.
 PIVOTS = 2
 #: Buckets up to this size list their open pairs; larger ones are compared in blocks of BLOCK nodes.
-FEW, BLOCK = 24, 512
+FEW, BLOCK = 24, 2048
 
 _random = np.random.Generator(np.random.PCG64(10))
 _FACTORS = _random.integers(0, 2**32, BANDS * BAND_ROWS, dtype=np.uint32) | np.uint32(1)
