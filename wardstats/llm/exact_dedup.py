@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstats.llm.texts import ASCII_LOWER, keep, keep_spread, mix, with_text_digest
+from wardstats.llm.texts import ASCII_LOWER, keep, mix, with_text_digest
 
 #: Digests in a filter, on average.
 BUCKET_DIGESTS = 8192
@@ -161,7 +161,7 @@ def duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", ba
     groups = keep(functools.reduce(_add_batch, arrivals))
 
     differing = _differing(docs, text, groups.where("n > 1").select("digest")).withColumn("differs", F.lit(True))
-    groups = keep_spread(groups.where("n > 1").join(differing, "digest", "left").where("differs is null").select("digest", "n", "stays"))
+    groups = keep(groups.where("n > 1").join(differing, "digest", "left").where("differs is null").select("digest", "n", "stays"))
     own = F.struct("id", "row")
     return (
         rows.select("id", "row", "digest")

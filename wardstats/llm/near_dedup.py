@@ -8,12 +8,12 @@ signatures are compared batch after batch: as soon as the posterior
 probability that the pair is similar enough falls below ``MISS``, it is
 dropped. Survivors are confirmed on the full sets, so no link is wrong.
 
-Texts with the same word sequence are one node. Within a bucket, every node is
-first compared with a few pivots, which joins most groups of copies; afterwards
-only pairs in different components are compared, in blocks of bounded size that
-return no more links than they have nodes. So a bucket of any size is handled
-whole without listing its pairs, and components are the same as if all
-candidates had been compared.
+Texts with the same word sequence are one node. Every bucket has a pivot, and a
+node is first compared with the pivot it shares most buckets with, which joins
+most groups of copies. Afterwards only pairs in different components are
+compared, in blocks of bounded size that return no more links than they have
+nodes. So a bucket of any size is handled whole without listing its pairs, and
+components are the same as if all candidates had been compared.
 
 With fewer words than a shingle has, the whole sequence is the only element.
 Null texts and texts without words have an empty set and link with nothing.
@@ -34,16 +34,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstats.llm.components import components
-from wardstats.llm.texts import ASCII_LOWER, keep, keep_spread, mix, slices, split_words, with_text_digest
+from wardstats.llm.texts import ASCII_LOWER, keep, mix, slices, split_words, with_text_digest
 
 #: A pair at similarity 0.8 shares none of the bands with probability (1 - 0.8**6)**36 = 2e-5; near copies lie higher.
 BANDS, BAND_ROWS = 36, 6
 #: Signature values compared at a time, and the accepted chance of dropping a similar pair there.
 BATCH, MISS = 24, 1e-6
-#: Pivots that a node is compared with, one after the other, while it is apart from a bucket's main component.
-PIVOTS = 2
-#: Buckets up to this size list their open pairs; larger ones are compared in blocks of BLOCK nodes.
-FEW, BLOCK = 24, 2048
+#: Buckets up to FEW nodes are compared many at a time, about BLOCK nodes together; larger ones in blocks of BLOCK nodes.
+FEW, BLOCK = 256, 2048
 
 _random = np.random.Generator(np.random.PCG64(10))
 _FACTORS = _random.integers(0, 2**32, BANDS * BAND_ROWS, dtype=np.uint32) | np.uint32(1)
@@ -60,14 +58,14 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
 
 
 def signature(found: np.ndarray) -> np.ndarray:
-    """The smallest value of each hash function over a set of shingles."""
+    """The smallest value of each hash function over a set of shingles, its last 16 bits."""
     low = np.full(len(_FACTORS), 2**32 - 1, np.uint32)
     values = (found >> np.uint64(32)).astype(np.uint32)
     for i in range(0, len(values), 1024):
         part = np.multiply.outer(_FACTORS, values[i : i + 1024])
         part += _SHIFTS[:, None]
         np.minimum(low, part.min(axis=1), out=low)
-    return low
+    return low.astype(np.uint16)
 
 
 def band_values(low: np.ndarray) -> np.ndarray:
@@ -136,7 +134,7 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
                 words = split_words(data, offsets)
                 hashes = words.hashes
                 found = [shingles(hashes[a:b], size) for a, b in zip(words.first[:-1], words.first[1:])]
-                low = [signature(s).astype(np.uint16).tobytes() for s in found]
+                low = [signature(s).tobytes() for s in found]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("node").slice(start, stop - start), pa.array([s.tobytes() for s in found]), pa.array(low)], ["node", "shingles", "low"]
                 )
@@ -183,28 +181,48 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFram
     return pairs.mapInPandas(confirm, "a long, b long")
 
 
-def _large_buckets(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links that join different components in buckets of over ``FEW`` nodes, found block by block."""
+def _open_links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links between different components of a bucket; each pair is compared in the first bucket that it shares."""
     percent, least = round(similarity * 100), least_matches(similarity)
 
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("band", kind="stable")
         low = np.frombuffer(b"".join(pdf.low), np.uint16).reshape(len(pdf), -1)
-        found = [np.frombuffer(s, np.uint64) for s in pdf.shingles]
-        node, part = pdf.node.to_numpy(), pdf.component.to_numpy().copy()
-        inner, links = np.flatnonzero(~pdf.outside), []
-        for i in np.flatnonzero(pdf.outside):
-            other = inner[part[inner] != part[i]]
-            for j in other[_similar(np.broadcast_to(low[i], (len(other), low.shape[1])), low[other], least)]:
-                if part[i] != part[j] and _linked(found[i], found[j], percent):
-                    links.append((node[i], node[j]))
-                    part[part == part[j]] = part[i]
+        sizes = np.array([len(s) // 8 for s in pdf.shingles])
+        first = np.cumsum(sizes) - sizes
+        codes = np.unique(np.frombuffer(b"".join(pdf.shingles), np.uint64), return_inverse=True)[1]
+        held = np.zeros(codes.max() + 1, bool)  # the shingles of the node at hand
+        node, part, outside, place = pdf.node.to_numpy(), pdf.component.to_numpy().copy(), pdf.outside.to_numpy(), pdf.place.to_numpy()
+        cuts, links = np.flatnonzero(np.diff(pdf.band.to_numpy(), prepend=pdf.band.iat[0])), []
+        for start, stop in zip([0, *cuts], [*cuts, len(pdf)]):
+            inner = start + np.flatnonzero(~outside[start:stop])
+            for i in start + np.flatnonzero(outside[start:stop]):
+                other = inner[part[inner] != part[i]]
+                other = other[_similar(np.broadcast_to(low[i], (len(other), low.shape[1])), low[other], least)]
+                shared = (low[other] == low[i]).reshape(-1, BANDS, BAND_ROWS).all(axis=2)
+                other = other[shared.argmax(axis=1) == place[i]]
+                if not len(other):
+                    continue
+                own, ends = codes[first[i] : first[i] + sizes[i]], np.cumsum(sizes[other])
+                held[own] = True
+                theirs = codes[np.arange(ends[-1]) + np.repeat(first[other] - ends + sizes[other], sizes[other])]
+                common = np.add.reduceat(held[theirs], ends - sizes[other], dtype=np.int64)
+                held[own] = False
+                for j in other[100 * common >= percent * (sizes[i] + sizes[other] - common)]:
+                    if part[i] != part[j]:
+                        links.append((node[i], node[j]))
+                        part[part == part[j]] = part[i]
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
+    few = F.col("n") <= FEW
+    groups = members.where(few).count() // BLOCK + 1
+    group = F.when(few, F.pmod(F.xxhash64("band"), F.lit(groups))).otherwise(F.col("band")).alias("group")
     blocks = lambda count: F.ceil(F.col(count) / BLOCK).cast("int")
     dealt = lambda count: F.pmod(F.xxhash64("node"), blocks(count)).cast("int")
-    inner = members.select("band", "node", "component", F.lit(False).alias("outside"), F.explode(F.sequence(F.lit(0), blocks("n_outside") - 1)).alias("i"), dealt("n").alias("j"))
-    outer = members.where("outside").select("band", "node", "component", "outside", dealt("n_outside").alias("i"), F.explode(F.sequence(F.lit(0), blocks("n") - 1)).alias("j"))
-    return inner.union(outer).join(sets, "node").groupBy("band", "i", "j").applyInPandas(compare, "a long, b long")
+    own = [group, "band", "place", "node", "component"]
+    inner = members.select(*own, F.lit(False).alias("outside"), F.explode(F.sequence(F.lit(0), blocks("n_outside") - 1)).alias("i"), dealt("n").alias("j"))
+    outer = members.where("outside").select(*own, "outside", dealt("n_outside").alias("i"), F.explode(F.sequence(F.lit(0), blocks("n") - 1)).alias("j"))
+    return inner.union(outer).join(sets, "node").groupBy("group", "i", "j").applyInPandas(compare, "a long, b long")
 
 
 def _open_buckets(members: DataFrame, joined: DataFrame) -> DataFrame:
@@ -217,29 +235,17 @@ def _open_buckets(members: DataFrame, joined: DataFrame) -> DataFrame:
 
 def links(docs: DataFrame, nodes: DataFrame, size: int, similarity: float) -> DataFrame:
     """``node`` and ``component`` of all nodes with a link; ``nodes`` has node, key and bands."""
-    banded = nodes.select("node", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    banded = nodes.select("node", F.posexplode("bands").alias("place", "band"))
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(F.xxhash64("node").alias("draw"), "node"))["node"].alias("pivot")).where("n > 1")
     members = keep(banded.join(shared, "band"))
     wanted = members.select("node").distinct().join(nodes.select("node", "key"), "node")
     sets = keep(_shingle_sets(docs, wanted, size))
 
-    found = None
-    apart = members.withColumns({"component": F.col("node"), "outside": F.lit(True)})
-    for turn in range(PIVOTS):
-        drawn = F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), F.col("node").alias("pivot"), F.col("component").alias("of"))
-        pivots = apart.groupBy("band").agg(F.min(drawn).alias("p")).select("band", "p.pivot", "p.of")
-        votes = apart.join(pivots, "band").where("component <> of and (outside or component < of)").groupBy("node", "pivot").agg(F.count(F.lit(1)).alias("votes"))
-        nearest = votes.groupBy("node").agg(F.max(F.struct("votes", "pivot")).alias("best")).select(F.col("node").alias("a"), F.col("best.pivot").alias("b"))
-        new = _confirmed(nearest, sets, similarity)
-        found = keep(new if found is None else found.union(new))
-        joined = components(found)
-        apart = keep(_open_buckets(members, joined))
-
-    few = apart.where(F.col("n") <= FEW)
-    right = few.select("band", F.col("node").alias("b"), F.col("component").alias("component_b"), F.col("outside").alias("outside_b"))
-    pairs = few.where("outside").join(right, "band").where("component <> component_b and (not outside_b or node < b)").select(F.col("node").alias("a"), "b")
-    rest = _confirmed(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets, similarity)
-    return components(found.union(rest).union(_large_buckets(apart.where(F.col("n") > FEW), sets, similarity)))
+    votes = members.where("node <> pivot").groupBy("node", "pivot").agg(F.count(F.lit(1)).alias("votes"))
+    nearest = votes.groupBy("node").agg(F.max(F.struct("votes", "pivot")).alias("best")).select(F.col("node").alias("a"), F.col("best.pivot").alias("b"))
+    found = keep(_confirmed(nearest, sets, similarity))
+    apart = keep(_open_buckets(members.drop("pivot"), components(found)))
+    return components(found.union(_open_links(apart, sets, similarity)))
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -252,7 +258,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
     linked = links(docs, nodes, words, similarity)
     parts = named.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = parts.groupBy("component").agg(F.min("least").alias("component_id"))
-    parts = keep_spread(parts.join(least, "component").select("key", "component_id"))
+    parts = keep(parts.join(least, "component").select("key", "component_id"))
     return (
         rows.where("n_shingles > 0")
         .join(parts, "key", "left")

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from wardstats.session import checkpoint_root
+from wardstats.session import scratch_folder
 
 #: Bytes of text handled at once: numpy needs about 40 bytes of memory for each.
 SLICE_BYTES = 1 << 21
@@ -137,18 +137,15 @@ def with_text_digest(docs: DataFrame, text: str, name: str, words_only: bool = F
 
 
 def keep(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder and read from there: computed once, safe from lost executors."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` written to a table in the shared checkpoint folder and read from there.
 
-
-def keep_spread(df: DataFrame) -> DataFrame:
-    """Like ``keep``, with the rows dealt anew, whatever their keys.
-
-    A join would otherwise follow the table's old partitioning, and adaptive
-    execution could not split a key that is frequent on the other side.
+    It is computed once and safe from lost executors. Spark knows the table's
+    size, so joins can send a small one to all executors, and a join with it
+    starts from rows in any order, so a frequent key can be split.
     """
-    return keep(df).repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    path = scratch_folder(df.sparkSession, "kept")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 class Memo:

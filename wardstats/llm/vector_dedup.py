@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstats.llm.components import components
-from wardstats.llm.texts import keep, keep_spread
+from wardstats.llm.texts import keep
 
 #: Vectors in a block, on average; there are as many pivots as blocks of this size are needed.
 BLOCK = 4096
@@ -138,7 +138,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.9, id: str = "vec_id",
     parts = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     of = nodes.join(links, "node", "left").join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = of.groupBy("component").agg(F.min("least").alias("component_id"))
-    of = keep_spread(of.join(least, "component").select("vector", (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), "component_id"))
+    of = keep(of.join(least, "component").select("vector", (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), "component_id"))
     known = rows.where("vector is not null").join(of, "vector", "left").select("id", "n_links", "component_id")
     alone = rows.where("vector is null").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     return known.union(alone).withColumn("kept", F.col("id").eqNullSafe(F.col("component_id")))
