@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstats.functions import KINDS
-from wardstats.operators import activity, coding, cohort, quality
+from wardstats.operators import activity, coding, cohort, follow_up, quality
 from wardstats.plans import report, run
 from wardstats.plans.measures import ReportParams, UnitMeasures
 from wardstats.sources.extracts import Extracts, open_extracts, raw_stays
@@ -360,6 +360,31 @@ def unit_detail_flat(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     return report.ranked_entries(measures(spark, data_dir, **params))
 
 
+# ---------------------------------------------------------------- follow-up
+
+
+def excluded_stays(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    """Every stay that lacks a coded principal diagnosis, with the reason, so that its coding can be corrected."""
+    e, p = _extracts(spark, data_dir, params)
+    return follow_up.excluded_stays(e.stays, e.diagnoses, p.fold_case)
+
+
+def daily_census(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    """Patients present in each unit overnight, day by day: the beds occupied."""
+    return follow_up.daily_census(read_stays(spark, data_dir, **params))
+
+
+def activity_trend(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    """Each unit's activity month by month, compared with the same month a year before."""
+    return follow_up.activity_trend(cohort_stays(spark, data_dir, **params))
+
+
+def diagnosis_companions(spark: SparkSession, data_dir: str, min_stays: int = 2, **params) -> DataFrame:
+    """Procedures and associated diagnoses that go with each principal diagnosis more or less often than by chance."""
+    m = measures(spark, data_dir, **params).only("dp", "das", "act")
+    return follow_up.diagnosis_companions(m.cohort, m.stay_codes, min_stays)
+
+
 # ---------------------------------------------------------------- writing
 
 
