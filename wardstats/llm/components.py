@@ -27,7 +27,7 @@ def components(links: DataFrame) -> DataFrame:
     while state != (state := _state(edges)):
         both = edges.union(edges.select("v", "u"))
         smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         smallest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = (
             large.join(smallest, "u")
