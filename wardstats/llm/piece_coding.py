@@ -15,7 +15,7 @@ Most boundaries have one state only: no piece holds a space after another
 character, so none reaches across the start of a word. There the matrix is a
 single number, chunks are independent, and equal chunks are worked out once.
 A stretch of over ``LONG`` bytes without such a place is cut into chunks of
-``CHUNK`` bytes, all of which advance together.
+``CHUNK`` bytes, of which ``TOGETHER`` advance at a time, so memory stays bounded.
 
 Scores are the vocabulary file's own. For files that were made by pair merging,
 ids may differ from those which their merge order gives; texts decode alike.
@@ -37,8 +37,8 @@ from pyspark.sql import types as T
 from wardstats.llm.texts import Sequences, Words, slices
 
 LONG, CHUNK = 4096, 512
-#: Bytes of new chunks worked out at once.
-PART = 1 << 17
+#: Chunks of a long stretch worked out at once, and bytes of short stretches.
+TOGETHER, PART = 32, 1 << 16
 SPACE = "▁"
 NEVER = -1e30
 
@@ -199,40 +199,52 @@ class Encoder:
             out[i] = part
         return out
 
+    def _chunks(self, data: np.ndarray, low: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Up to TOGETHER chunks from number ``low``: their bytes and those that pieces may reach, matches there and chunk starts."""
+        most = self.vocabulary.longest
+        part = data[low * CHUNK : (low + TOGETHER) * CHUNK + most + 4]  # with room for a whole character beyond the last piece
+        begin = np.arange(0, min(len(data) - low * CHUNK, TOGETHER * CHUNK), CHUNK)
+        scores, ids = self.vocabulary.matches(part, np.array([0]))
+        return part, np.concatenate([scores, np.full((CHUNK + most, most), NEVER, np.float32)]), ids, begin
+
     def long(self, text: bytes) -> np.ndarray:
-        """Ids of a long stretch, from chunks that advance together and the states at their boundaries."""
+        """Ids of a long stretch: every chunk's transfer matrix, the states at all boundaries, then each chunk's own path."""
         data, most = np.frombuffer(text, np.uint8), self.vocabulary.longest
-        scores, ids = self.vocabulary.matches(data, np.array([0]))
-        scores = np.concatenate([scores, np.full((CHUNK + most, most), NEVER, np.float32)])
-        begin = np.arange(0, len(data), CHUNK)
-        entry = np.tile(np.arange(most), len(begin))
-        best, back = _advance(scores, np.repeat(begin, most), np.full(len(entry), CHUNK + most - 1), entry, CHUNK)
-        matrices = best[:, CHUNK:].reshape(len(begin), most, most).copy()
-        for state in range(most):  # a piece may also reach the next boundary's far side untouched
-            matrices[:, state][matrices[:, state] <= NEVER / 2] = NEVER
-        last = len(data) - begin[-1]
+        count = -(-len(data) // CHUNK)
+        last, matrices = len(data) - (count - 1) * CHUNK, np.full((count, most, most), NEVER)
+        for low in range(0, count, TOGETHER):
+            _, scores, _, begin = self._chunks(data, low)
+            entry = np.tile(np.arange(most), len(begin))
+            best, _ = _advance(scores, np.repeat(begin, most), np.full(len(entry), CHUNK + most - 1), entry, CHUNK)
+            matrices[low : low + len(begin)] = best[:, CHUNK:].reshape(len(begin), most, most)
         matrices[-1] = NEVER
         matrices[-1, :, 0] = best[-most:, last]
-        states = boundary_states(matrices)
-        chunk = np.arange(len(begin))
-        end = CHUNK + states[1:]
-        end[-1] = last
-        row, at, length = _trace(back, chunk * most + states[:-1], end, states[:-1])
-        return self._ids(data, ids, at + begin[row], length)[0]
+        matrices[matrices <= NEVER / 2] = NEVER
+        states, found = boundary_states(matrices), []
+        ends = CHUNK + states[1:]
+        ends[-1] = last
+        for low in range(0, count, TOGETHER):
+            part, scores, ids, begin = self._chunks(data, low)
+            entry = states[low : low + len(begin)]
+            _, back = _advance(scores, begin, np.full(len(begin), CHUNK + most - 1), entry, CHUNK)
+            row, at, length = _trace(back, np.arange(len(begin)), ends[low : low + len(begin)], entry)
+            found.append(self._ids(part, ids, at + begin[row], length)[0])
+        return np.concatenate(found)
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Ids of each stretch. Those of about the same length go together, so that their table of positions has few empty cells."""
         out: list[np.ndarray] = [np.empty(0, np.int32)] * len(texts)
         part, size = [], 0
-        for i, text in enumerate(texts):
-            if len(text) > LONG:
-                out[i] = self.long(text)
+        for i in sorted(range(len(texts)), key=lambda i: len(texts[i])):
+            if len(texts[i]) > LONG:
+                out[i] = self.long(texts[i])
                 continue
-            part.append(i)
-            size += len(text)
-            if size > PART:
+            if part and (size + len(texts[i]) > PART or (len(part) + 1) * len(texts[i]) > 4 * PART):
                 for k, ids in zip(part, self.short([texts[k] for k in part])):
                     out[k] = ids
                 part, size = [], 0
+            part.append(i)
+            size += len(texts[i])
         if part:
             for k, ids in zip(part, self.short([texts[k] for k in part])):
                 out[k] = ids
@@ -265,7 +277,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", name: str = "pi
     def run(batches):
         known = Sequences(_encoder(content.value).encode)
         for batch in batches:
-            for start, stop, data, offsets in slices(batch.column(at)):
+            for start, stop, data, offsets in slices(batch.column(at), 1 << 19):
                 stretches = _stretches(data, offsets)
                 ids, ends = known.of(stretches)
                 pieces = pa.ListArray.from_arrays(ends[stretches.first].astype(np.int32), pa.array(ids))

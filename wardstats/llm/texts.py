@@ -183,7 +183,7 @@ def text_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
 class Sequences:
     """The ids that ``encode`` gives for words, each worked out once; forgets all beyond ``most`` ids."""
 
-    def __init__(self, encode, most: int = 1 << 23):
+    def __init__(self, encode, most: int = 1 << 21):
         self.encode, self.most = encode, most
         self._clear()
 
