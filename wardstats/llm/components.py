@@ -8,23 +8,23 @@ from pyspark.sql import functions as F
 from wardstats.llm.texts import keep
 
 
-def _state(edges: DataFrame) -> tuple:
-    """A fingerprint of the set of edges, to see whether a step changed it."""
-    parts = [F.sum(F.xxhash64("u", "v", F.lit(i)).cast("decimal(20,0)")) for i in range(2)]
-    return tuple(edges.agg(F.count(F.lit(1)), *parts).first())
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one link to a smaller node, which has none itself."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("down")).union(edges.select("v", F.lit(0)))
+    return ends.groupBy("node").agg(F.sum("down").alias("n"), F.min("down").alias("least")).where("n > least").count() == 0
 
 
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (the smallest node reachable) of every node in ``links`` (columns ``a``, ``b``).
 
-    Alternates two steps until nothing changes: every node hands its larger
-    neighbours to its smallest one, then its smaller neighbours. A node with
+    Alternates two steps until every component is a star around its smallest
+    node: every node hands its larger neighbours to its smallest one, then its
+    smaller neighbours. Links that form such stars already need no step. A node with
     many links is summed up where its links lie, so no task gathers them.
     The steps needed grow with the logarithm of a component's width.
     """
     edges = keep(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
-    state = None
-    while state != (state := _state(edges)):
+    while not _are_stars(edges):
         both = edges.union(edges.select("v", "u"))
         smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))

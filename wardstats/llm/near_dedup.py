@@ -243,9 +243,9 @@ def links(docs: DataFrame, nodes: DataFrame, size: int, similarity: float) -> Da
 
     votes = members.where("node <> pivot").groupBy("node", "pivot").agg(F.count(F.lit(1)).alias("votes"))
     nearest = votes.groupBy("node").agg(F.max(F.struct("votes", "pivot")).alias("best")).select(F.col("node").alias("a"), F.col("best.pivot").alias("b"))
-    found = keep(_confirmed(nearest, sets, similarity))
-    apart = keep(_open_buckets(members.drop("pivot"), components(found)))
-    return components(found.union(_open_links(apart, sets, similarity)))
+    joined = components(_confirmed(nearest, sets, similarity))
+    apart = keep(_open_buckets(members.drop("pivot"), joined))
+    return components(joined.union(_open_links(apart, sets, similarity)))
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = 5, similarity: float = 0.8) -> DataFrame:
