@@ -245,7 +245,7 @@ def links(docs: DataFrame, nodes: DataFrame, size: int, similarity: float) -> Da
     nearest = votes.groupBy("node").agg(F.max(F.struct("votes", "pivot")).alias("best")).select(F.col("node").alias("a"), F.col("best.pivot").alias("b"))
     joined = components(_confirmed(nearest, sets, similarity))
     apart = keep(_open_buckets(members.drop("pivot"), joined))
-    return components(joined.union(_open_links(apart, sets, similarity)))
+    return components(joined.toDF("a", "b").union(_open_links(apart, sets, similarity)))
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = 5, similarity: float = 0.8) -> DataFrame:
