@@ -1,4 +1,4 @@
-"""Excluded stays, daily census, monthly trend and companion codes against results worked out by hand. All rows are made up."""
+"""Excluded stays, daily census, moves, monthly trend, case mix and companion codes against results worked out by hand. All rows are made up."""
 
 from __future__ import annotations
 
@@ -75,3 +75,38 @@ def test_diagnosis_companions_of_the_golden_stays(spark, golden):
     assert found["K802", "act", "HHFA016"] == (1, 2, 2, 50.0, 2.0)
     assert found["I500", "das", "I10"] == (1, 1, 2, 100.0, 4.0)
     assert jobs.diagnosis_companions(spark, golden).count() == 0
+
+
+def test_patient_flow_follows_each_episode(spark, tmp_path):
+    rows = [
+        (1, 10, "A", "01/02/2021", "03/02/2021"),
+        (1, 10, "A", "01/02/2021", "03/02/2021"),
+        (2, 10, "B", "03/02/2021", None),
+        (3, 10, "B", "03/02/2021", "03/02/2021"),
+        (4, 10, "A", "05/02/2021", None),
+        (5, 11, None, "01/02/2021", None),
+        (6, None, "A", "01/02/2021", None),
+        (7, 11, "B", "inconnue", None),
+        (8, 12, "A", "02/02/2021", None),
+    ]
+    stays = spark.createDataFrame(rows, "pmr_id long, rss_id long, pmr_um string, pmr_startdate string, pmr_enddate string")
+    stays.selectExpr("*", "'1' as pmr_duration", "'05M28T' as ghm").write.parquet(f"{tmp_path}/rum_stays.parquet")
+    expected = [(None, "A", 2, 66.7), (None, "nan", 1, 33.3), ("A", "B", 1, 33.3), ("A", None, 2, 66.7), ("B", "A", 1, 100.0), ("nan", None, 1, 100.0)]
+    assert _rows(jobs.patient_flow(spark, str(tmp_path))) == sorted(expected, key=repr)
+
+
+def test_case_mix_index_compares_with_the_group_mean(spark, extracts_dir):
+    stays = [
+        (1, "A", None, None, "1", "05M28T"),
+        (2, "B", None, None, "3", " 05m28t "),
+        (3, "B", None, None, "3", "05M28T"),
+        (3, "B", None, None, "5", "05M28T"),
+        (4, "C", None, None, "0", "28Z07Z"),
+        (5, "C", None, None, None, "28Z07Z"),
+        (6, "A", None, None, "9", "  "),
+        (7, "D", None, None, "9", None),
+        (8, "A", None, None, "99", "05M28T"),  # no principal diagnosis
+    ]
+    folder = extracts_dir(stays, [(i, i, "principal", "I10") for i in range(1, 8)])
+    expected = [("A", 1, 1.0, 3.0, 1 / 3), ("B", 3, 11.0, 9.0, 11 / 9), ("C", 1, 0.0, 0.0, None)]
+    assert _rows(jobs.case_mix_duration_index(spark, folder)) == expected

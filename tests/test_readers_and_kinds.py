@@ -16,10 +16,10 @@ from test_plans import plan_text
 
 @pytest.fixture()
 def csv_dir(tmp_path):
-    """A made-up CSV export: ids that are no numbers, doubled quotes, Latin-1 letters."""
+    """A made-up CSV export: ids that are no numbers, doubled quotes, line breaks and separators in fields, Latin-1 letters."""
     files = {
-        "pmsi_rum.csv": 'pmr_id;pmr_um;pmr_startdate;pmr_enddate;pmr_duration;ghm\nA1;"U ""x""";03/02/2021;04/02/2021;1;05M28T\n7;"Été";03/02/2021;04/02/2021;1;05M28T\n',
-        "pmsi_diag.csv": "prd_id;pmsi_rum_pmr_id;prd_type;prd_code\n1;A1;principal;Z511\n2;07;principal;I10\n",
+        "pmsi_rum.csv": 'pmr_id;pmr_um;pmr_startdate;pmr_enddate;pmr_duration;ghm\nA1;"U ""x""";03/02/2021;04/02/2021;1;05M28T\n7;" Été;\n2 ";03/02/2021;04/02/2021;1;05M28T\n07;9;03/02/2021;04/02/2021;1;05M28T\n',
+        "pmsi_diag.csv": "prd_id;pmsi_rum_pmr_id;prd_type;prd_code\n1;A1;principal;Z511\n2;7;principal;I10\n",
         "pmsi_act.csv": "pra_id;pmsi_rum_pmr_id;pra_ccam\n1;A1;HHFA016\n",
     }
     for name, text in files.items():
@@ -31,7 +31,7 @@ def test_csv_keeps_text_ids_quotes_and_encoding(spark, csv_dir):
     found = by_unit(jobs.unit_summary(spark, csv_dir, layout="csv", encoding="ISO-8859-1"), "n_stays", "dp_top_code", "act_stays")
     assert found == {
         'U "x"': {"n_stays": 1, "dp_top_code": "Z511", "act_stays": 1},
-        "Été": {"n_stays": 1, "dp_top_code": "I10", "act_stays": 0},
+        " Été;\n2 ": {"n_stays": 1, "dp_top_code": "I10", "act_stays": 0},
     }
 
 

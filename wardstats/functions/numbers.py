@@ -18,12 +18,6 @@ def parse_decimal(c: Column) -> Column:
     return F.when(text.rlike(_DECIMAL_PATTERN), text.try_cast("double"))
 
 
-def id_text(c: Column) -> Column:
-    """A text id in one form: whole numbers as plain digits (``'007'`` is ``'7'``), any other text as written."""
-    text = present(c)
-    return F.coalesce(text.try_cast("long").cast("string"), text)
-
-
 def exact_mean(x: Column, digits: int) -> Column:
     """Aggregate: the mean of doubles rounded half to even, whatever the order of the rows.
 

@@ -18,6 +18,7 @@ from wardstats.functions import KINDS
 from wardstats.operators import activity, coding, cohort, follow_up, quality
 from wardstats.plans import report, run
 from wardstats.plans.measures import ReportParams, UnitMeasures
+from wardstats.sources import extracts
 from wardstats.sources.extracts import Extracts, open_extracts, raw_stays
 
 Job = Callable[..., DataFrame]
@@ -385,6 +386,16 @@ def diagnosis_companions(spark: SparkSession, data_dir: str, min_stays: int = 2,
     return follow_up.diagnosis_companions(m.cohort, m.stay_codes, min_stays)
 
 
+def patient_flow(spark: SparkSession, data_dir: str, layout: str = "parquet", encoding: str = "UTF-8") -> DataFrame:
+    """Moves between units within discharge episodes, from entry to exit."""
+    return follow_up.patient_flow(extracts.read_stays(raw_stays(spark, data_dir, layout, encoding), "rss_id"))
+
+
+def case_mix_duration_index(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    """Each unit's length of stay compared with what its mix of cases would lead one to expect."""
+    return follow_up.case_mix_duration_index(cohort_stays(spark, data_dir, **params))
+
+
 # ---------------------------------------------------------------- writing
 
 

@@ -1,11 +1,11 @@
-"""Work that follows from the report: coding to correct, beds occupied, trends and codes that go together."""
+"""Work that follows from the report: coding to correct, beds occupied, moves between units, trends, case mix and codes that go together."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardstats.functions import diagnosis_kind, is_session, pct
+from wardstats.functions import diagnosis_kind, is_session, normalize_unit, pct
 from wardstats.operators.cohort import with_unit
 
 
@@ -89,3 +89,35 @@ def diagnosis_companions(cohort: DataFrame, stay_codes: DataFrame, min_stays: in
     share = F.col("n_both") * 100 / F.col("n_dp")
     lift = F.col("n_both") * n_stays / (F.col("n_dp") * F.col("n_code"))
     return pairs.select("dp", "kind", "code", "n_both", "n_dp", "n_code", share.alias("pct"), lift.alias("lift"))
+
+
+def patient_flow(stays: DataFrame) -> DataFrame:
+    """How often patients go from one unit to another within a discharge episode (``rss_id``).
+
+    Successive stays in one unit are one visit. An episode also has a step into
+    its first visit (``from_unit`` null) and out of its last (``to_unit`` null).
+    Stays without an episode or a readable start take no part.
+    """
+    rows = stays.where(F.col("rss_id").isNotNull() & F.col("pmr_startdate").isNotNull()).select("rss_id", "pmr_startdate", "pmr_enddate", "pmr_id", normalize_unit(F.col("pmr_um")).alias("unit"))
+    in_order = Window.partitionBy("rss_id").orderBy("pmr_startdate", F.col("pmr_enddate").asc_nulls_last(), "pmr_id", "unit")
+    visits = rows.select("unit", F.lag("unit").over(in_order).alias("before"), F.lead("unit").over(in_order).alias("after"))
+    nowhere = F.lit(None).cast("string")
+    entered = F.when(~F.col("before").eqNullSafe(F.col("unit")), F.struct(F.col("before").alias("from_unit"), F.col("unit").alias("to_unit")))
+    left = F.when(F.col("after").isNull(), F.struct(F.col("unit").alias("from_unit"), nowhere.alias("to_unit")))
+    steps = visits.select(F.explode(F.array_compact(F.array(entered, left))).alias("step")).groupBy("step.from_unit", "step.to_unit").agg(F.count(F.lit(1)).alias("n"))
+    return steps.withColumn("pct", pct(F.col("n"), F.sum("n").over(Window.partitionBy("from_unit")), 1))
+
+
+def case_mix_duration_index(cohort: DataFrame) -> DataFrame:
+    """Each unit's total length of stay beside what the mean of each case-mix group leads one to expect.
+
+    Groups are compared without letter case and outer spaces. Stays are summed
+    up by unit and group first, so a frequent group is small when its mean is taken.
+    """
+    case = F.lower(F.trim("ghm"))
+    used = cohort.where(F.col("pmr_duration").isNotNull() & (case != ""))
+    sums = used.groupBy("unit", case.alias("case")).agg(F.count(F.lit(1)).alias("n"), F.sum("pmr_duration").alias("total"))
+    same_case = Window.partitionBy("case")
+    expected = F.col("n") * F.sum("total").over(same_case) / F.sum("n").over(same_case)
+    units = sums.withColumn("expected", expected).groupBy("unit").agg(F.sum("n").alias("n_stays"), F.sum("total").alias("observed"), F.sum("expected").alias("expected"))
+    return units.withColumn("duration_index", F.when(F.col("expected") != 0, F.col("observed") / F.col("expected")))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardstats.functions import id_text, parse_decimal, present
+from wardstats.functions import parse_decimal, present
 from wardstats.functions.dates import stay_date_from_parts, stay_date_parts
 
 STAY_COLUMNS = ("pmr_id", "pmr_um", "pmr_startdate", "pmr_enddate", "pmr_duration", "ghm")
@@ -61,10 +61,14 @@ EXTRACT_FILES = {
 
 
 def load_raw(spark: SparkSession, path: str, fmt: str | None = None, encoding: str = "UTF-8") -> DataFrame:
-    """Load one extract without typing it: CSV (header, ``;``, all text, quotes doubled inside quotes) or Parquet."""
+    """Load one extract without typing it: CSV (header, ``;``, all text, quotes doubled inside quotes) or Parquet.
+
+    Quoted CSV fields may hold line breaks, so a task reads a whole CSV file;
+    ``path`` may be a folder of several, which are read side by side.
+    """
     fmt = fmt or ("csv" if str(path).lower().endswith(".csv") else "parquet")
     if fmt == "csv":
-        return spark.read.csv(str(path), header=True, sep=";", inferSchema=False, encoding=encoding, quote='"', escape='"')
+        return spark.read.csv(str(path), header=True, sep=";", inferSchema=False, encoding=encoding, quote='"', escape='"', multiLine=True)
     if fmt == "parquet":
         return spark.read.parquet(str(path))
     raise ValueError(f"unknown extract format {fmt!r}; use 'csv' or 'parquet'")
@@ -82,11 +86,11 @@ def _field_type(raw: DataFrame, name: str) -> T.DataType:
 
 
 def _id(raw: DataFrame, name: str, table: str) -> Column:
-    """An id: bigint if the extract stores whole numbers, else text, so that ids such as ``A1`` keep their rows."""
+    """An id: bigint if the extract stores whole numbers, else the text as written, so that ``A1`` keeps its rows and ``07`` is not ``7``."""
     c = _column(raw, name, table)
     if isinstance(_field_type(raw, name), T.IntegralType):
         return c.cast("long")
-    return id_text(c)
+    return present(c)
 
 
 def _is_typed_date(raw: DataFrame, name: str) -> bool:
@@ -115,8 +119,8 @@ def _duration(raw: DataFrame) -> Column:
     return parse_decimal(c)
 
 
-def read_stays(raw: DataFrame) -> DataFrame:
-    """Typed stay rows, one per input row (repeats kept).
+def read_stays(raw: DataFrame, *more_ids: str) -> DataFrame:
+    """Typed stay rows, one per input row (repeats kept); ``more_ids`` names further id columns to carry.
 
     Dates are parsed day first into ``timestamp_ntz``; the duration is read
     with a decimal comma. Missing or unreadable values become null, never an
@@ -130,6 +134,7 @@ def read_stays(raw: DataFrame) -> DataFrame:
         _stay_date_stage(raw, "pmr_enddate").alias("_end"),
         _duration(raw).alias("pmr_duration"),
         present(_column(raw, "ghm", "stays")).alias("ghm"),
+        *(_id(raw, name, "stays").alias(name) for name in more_ids),
     )
     return staged.select(
         "pmr_id",
@@ -138,6 +143,7 @@ def read_stays(raw: DataFrame) -> DataFrame:
         _stay_date_finish(raw, "pmr_enddate", F.col("_end")).alias("pmr_enddate"),
         "pmr_duration",
         "ghm",
+        *more_ids,
     )
 
 
