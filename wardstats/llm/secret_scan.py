@@ -40,10 +40,13 @@ TERMS = re.compile(TERM)
 NAME = re.compile(rb"[A-Za-z_$][\w.$]*")
 
 #: How strongly a part of a name speaks for a secret.
-SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 0.9, "passphrase": 1.0, "secret": 1.0, "token": 0.8, "apikey": 1.0, "privatekey": 1.0, "credential": 0.9, "credentials": 0.9, "private": 0.6, "auth": 0.6, "key": 0.5, "dsn": 0.5}
+SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 0.9, "passphrase": 1.0, "secret": 1.0, "token": 0.8, "apikey": 1.0, "privatekey": 1.0, "credential": 0.9, "credentials": 0.9, "private": 0.8, "auth": 0.8, "key": 0.8, "dsn": 0.8}
 #: Values that stand in for a secret.
 PLACEHOLDERS = re.compile(rb"(?i)^(?:none|null|nil|true|false|changeme|example|test|todo|undefined|x+|\*+|<.*>|\$\{.*|%.*%)$")
-LEAST_SCORE = 0.6
+#: The weakest name reaches it with 16 random hexadecimal digits.
+LEAST_SCORE = 0.5
+#: How many of a value's first bytes are compared with placeholders.
+HEAD = 16
 
 
 def name_score(name: bytes) -> float:
@@ -53,20 +56,54 @@ def name_score(name: bytes) -> float:
     return max((SENSITIVE.get(p, 0.0) for p in parts), default=0.0)
 
 
-def literal_score(value: bytes) -> float:
-    """Between 0 and 1: how much a literal looks drawn at random, by its length and the variety of its characters."""
-    if len(value) < ASSIGN_LEAST or PLACEHOLDERS.match(value) or b" " in value:
-        return 0.0
-    n = len(value)
-    bits = -sum(c / n * math.log2(c / n) for c in Counter(value).values())
-    mixed = sum(bool(re.search(p, value)) for p in (rb"[a-z]", rb"[A-Z]", rb"[0-9]", rb"[^A-Za-z0-9]"))
-    return min(1.0, bits / 4) * (0.6 + 0.2 * min(2, mixed - 1))
+class Value:
+    """What a name stands for: literals (byte spans) and other values in a row, and which bytes these make together.
+
+    Other values are referred to, not copied, so sums of sums stay small.
+    """
+
+    __slots__ = ("parts", "counts", "size", "head", "last", "found")
+
+    def __init__(self, text: bytes, parts: list[tuple[int, int] | Value]):
+        self.parts, self.counts, self.size, self.head, self.last, self.found = parts, Counter(), 0, b"", b"", False
+        for part in parts:
+            if isinstance(part, Value):
+                counts, size, head, last = part.counts, part.size, part.head, part.last
+            else:
+                literal = text[slice(*part)]
+                counts, size, head, last = Counter(literal), len(literal), literal[:HEAD], literal[-1:]
+            self.counts.update(counts)
+            if self.size + size > 1 << 60:  # sums that double again and again: only the shares matter
+                self.counts = Counter({byte: max(1, n >> 30) for byte, n in self.counts.items()})
+                self.size, size = self.counts.total(), 0
+            self.size, self.head, self.last = self.size + size, (self.head + head)[:HEAD] if self.size < HEAD else self.head, last or self.last
+
+    def score(self) -> float:
+        """Between 0 and 1: how much it looks drawn at random, by its length and the variety of its characters; spaces count as such."""
+        shown = self.head if self.size <= HEAD else self.head + b" " + self.last
+        if self.size < ASSIGN_LEAST or PLACEHOLDERS.match(shown):
+            return 0.0
+        bits = -sum(c / self.size * math.log2(c / self.size) for c in self.counts.values())
+        characters = bytes(self.counts)
+        mixed = sum(bool(re.search(p, characters)) for p in (rb"[a-z]", rb"[A-Z]", rb"[0-9]", rb"[^A-Za-z0-9]"))
+        return min(1.0, bits / 4) * (0.6 + 0.2 * min(2, mixed - 1))
+
+    def literals(self) -> list[tuple[int, int]]:
+        """Spans of all its literals, without those of values that were asked before."""
+        out, left = [], [self]
+        while left:
+            value = left.pop()
+            if not value.found:
+                value.found = True
+                for part in value.parts:
+                    (left if isinstance(part, Value) else out).append(part)
+        return out
 
 
 def named_literals(text: bytes) -> list[tuple[int, int]]:
     """Byte spans of literals that reach a sensitive name."""
-    values: dict[bytes, list[tuple[int, int]]] = {}
-    scores: dict[tuple[int, int], float] = {}
+    values: dict[bytes, Value] = {}
+    found: set[tuple[int, int]] = set()
     for pair in PAIR.finditer(text):
         name, parts = pair[1], []
         for term in TERMS.finditer(text, pair.start(2), pair.end(2)):
@@ -74,15 +111,13 @@ def named_literals(text: bytes) -> list[tuple[int, int]]:
             if text[start] in b"\"'":
                 parts.append((start + 1, end - 1))
             elif (known := values.get(term[0])) is not None:
-                parts += known
+                parts.append(known)
             elif not (NAME.fullmatch(term[0]) and b"." in term[0]):
                 parts.append((start, end))
-        values[name] = parts[:64]
-        if weight := name_score(name):
-            whole = b"".join(text[a:b] for a, b in parts)
-            for span in parts:
-                scores[span] = max(scores.get(span, 0.0), weight * literal_score(whole))
-    return sorted(span for span, score in scores.items() if score >= LEAST_SCORE)
+        values[name] = value = Value(text, parts)
+        if (weight := name_score(name)) and weight * value.score() >= LEAST_SCORE:
+            found.update(value.literals())
+    return sorted(found)
 
 
 def spans(text: bytes) -> list[tuple[int, int, int]]:
