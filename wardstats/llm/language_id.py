@@ -157,7 +157,6 @@ def held_out(id: Column, parts: int) -> Column:
     return F.crc32(F.coalesce(id.cast("string"), F.lit("")).cast("binary")) % parts == 2
 
 
-def drop_unidentified(docs: DataFrame, id: str = "doc_id", text: str = "text", label: str = "lang") -> DataFrame:
-    """``docs`` without the texts that are in no language: null or without any letter."""
-    found = classify(docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs[text].alias("text")), train(docs, id, text, label))
-    return found.where("lang_pred <> 'und'").select("doc.*")
+def drop_unidentified(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` without the texts that are in no language: null or without any letter, whether documents are labelled or not."""
+    return docs.where(docs[text].rlike(r"\p{L}"))
