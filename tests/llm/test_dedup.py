@@ -94,3 +94,14 @@ def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 120)] + [(7, 7)]
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).distinct().collect()}
     assert found == {**{i: 0 for i in range(21)}, **{i: 100 for i in range(100, 120)}}
+
+
+def test_one_of_each_group_of_near_copies_stays(spark):
+    base = " ".join(f"w{i}" for i in range(60))
+    texts = [(None, f"{base} a"), (None, f"{base} b"), (None, f"{base} b")]  # no ids
+    other = base.replace("w", "v")
+    texts += [(1, f"{other} a"), (1, f"{other} b"), (1, f"{other} b"), (2, f"{other} c")]  # the smallest id repeated
+    table = spark.createDataFrame([*texts, (3, "alone"), (4, None), (4, None)], "doc_id long, text string")
+    left = near_dedup.drop_near_duplicates(table)
+    assert sorted(str(r["doc_id"]) for r in left.collect()) == ["1", "3", "4", "4", "None"]
+    assert near_dedup.near_duplicates(table).where("kept").count() == 5

@@ -18,8 +18,9 @@ components are the same as if all candidates had been compared.
 With fewer words than a shingle has, the whole sequence is the only element.
 Null texts and texts without words have an empty set and link with nothing.
 Null ids take no part in the smallest id of a component, which is null if all
-are; of several rows with that id, each counts as kept. An empty table gives an
-empty result. Only the id and text columns are read.
+are. One row of each component is kept: of several with that id, the one whose
+words have the smallest digest. An empty table gives an empty result. Only the
+id and text columns are read.
 """
 
 from __future__ import annotations
@@ -249,29 +250,37 @@ def links(docs: DataFrame, nodes: DataFrame, size: int, similarity: float) -> Da
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """One row per document: id, n_shingles, component_id (smallest id reachable), kept, and ``key``, a digest of its words."""
+    """One row per document: id, n_shingles, component_id (smallest id reachable), kept, ``key`` (a digest of its words) and ``same``.
+
+    ``same`` tells whether a document has the id and the words of the one that is kept.
+    """
     docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     rows = keep(_sketches(docs, words).withColumn("row", F.monotonically_increasing_id()))
-    named = rows.where("n_shingles > 0").groupBy("key").agg(F.min("row").alias("node"), F.min("id").alias("least"))
+    named = rows.where("n_shingles > 0").groupBy("key").agg(F.min("row").alias("node"), F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "key", "row")).alias("least"))
     named = keep(named)
     nodes = named.select("node", "key").join(rows.select(F.col("row").alias("node"), "bands"), "node")
     linked = links(docs, nodes, words, similarity)
     parts = named.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = parts.groupBy("component").agg(F.min("least").alias("component_id"))
-    parts = keep(parts.join(least, "component").select("key", "component_id"))
+    least = parts.groupBy("component").agg(F.min("least").alias("stays"))
+    parts = keep(parts.join(least, "component").select("key", "stays"))
+    same = F.col("id").eqNullSafe(F.col("stays.id")) & (F.col("key") == F.col("stays.key"))
     return (
         rows.where("n_shingles > 0")
-        .join(parts, "key", "left")
-        .select("id", "n_shingles", "component_id", "key")
-        .union(rows.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"), "key"))
-        .withColumn("kept", F.col("id").eqNullSafe(F.col("component_id")))
+        .join(parts, "key")
+        .select("id", "n_shingles", F.col("stays.id").alias("component_id"), (F.col("row") == F.col("stays.row")).alias("kept"), "key", same.alias("same"))
+        .union(rows.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"), F.lit(True), "key", F.lit(True)))
     )
 
 
 def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """``docs``, of each group of near copies only the document with the smallest id, whole and unchanged."""
+    """``docs``, of each group of near copies only the one that is kept, whole and unchanged."""
     found = near_duplicates(docs, id, text, words, similarity)
-    gone = keep(found.where("not kept").select(F.col("key").alias("_key"), F.col("id").alias("_id")).distinct()).alias("gone")
+    gone = keep(found.where("not kept").select(F.col("key").alias("_key"), F.col("id").alias("_id"), "same").distinct())
     marked = with_text_digest(docs, text, "_digest", words_only=True)
     same = (F.substring("_digest", 1, 16) == F.col("gone._key")) & marked[id].eqNullSafe(F.col("gone._id"))
-    return marked.join(gone, same, "left_anti").select(*docs.columns)
+    left = marked.join(gone.where("not same").alias("gone"), same, "left_anti")
+    again = gone.where("same")  # rows repeated with the id and words that stay
+    if not again.isEmpty():
+        repeated = left.join(again.alias("gone"), same, "left_semi").dropDuplicates(["_digest", id])
+        left = left.join(again.alias("gone"), same, "left_anti").unionByName(repeated)
+    return left.select(*docs.columns)
