@@ -9,6 +9,7 @@ from wardstats import jobs
 from wardstats.functions import BoundError, parse_bound
 from wardstats.plans.report import SUMMARY_SCHEMA
 from wardstats.sources import report_store
+from wardstats.sources.extracts import load_raw
 
 from conftest import by_unit
 from test_plans import plan_text
@@ -96,3 +97,16 @@ def test_rows_and_filters_by_hand(spark, golden):
     assert rows(jobs.top_dr(spark, golden), "unit", "rank", "code", "n") == [("1000", 1, "C509", 2), ("1000", 2, "C189", 1), ("XC130", 1, "N185", 1)]
     spans = by_unit(jobs.unit_date_span(spark, golden))
     assert str(spans["XC130"]["first_start"])[:10] == "2021-01-05" and str(spans["XC130"]["last_end"])[:10] == "2021-06-27"
+
+
+def test_csv_without_line_breaks_is_split_among_tasks(spark, tmp_path):
+    path = tmp_path / "stays.csv"
+    path.write_text("pmr_id;pmr_um\n" + "".join(f"{i};1000\n" for i in range(20_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        whole, split = load_raw(spark, str(path)), load_raw(spark, str(path), line_breaks=False)
+        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+        assert whole.count() == split.count() == split.distinct().count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

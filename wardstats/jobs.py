@@ -25,8 +25,8 @@ Job = Callable[..., DataFrame]
 
 
 def _split(params: dict) -> tuple[dict[str, str], ReportParams]:
-    """How the extracts are stored (``layout``, ``encoding``), and the report parameters."""
-    stored = {k: params.pop(k) for k in ("layout", "encoding") if k in params}
+    """How the extracts are stored (``layout``, ``encoding``, ``line_breaks``), and the report parameters."""
+    stored = {k: params.pop(k) for k in ("layout", "encoding", "line_breaks") if k in params}
     return stored, ReportParams().with_(**params)
 
 
@@ -82,8 +82,7 @@ def session_stays(spark: SparkSession, data_dir: str, **params) -> DataFrame:
 
 def stay_parse_rejects(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     """Stay dates and durations present in the extract but unreadable."""
-    layout, encoding = params.get("layout", "parquet"), params.get("encoding", "UTF-8")
-    return quality.stay_parse_rejects(raw_stays(spark, data_dir, layout, encoding))
+    return quality.stay_parse_rejects(raw_stays(spark, data_dir, **_split(dict(params))[0]))
 
 
 def orphan_child_rows(spark: SparkSession, data_dir: str, **params) -> DataFrame:
@@ -386,9 +385,9 @@ def diagnosis_companions(spark: SparkSession, data_dir: str, min_stays: int = 2,
     return follow_up.diagnosis_companions(m.cohort, m.stay_codes, min_stays)
 
 
-def patient_flow(spark: SparkSession, data_dir: str, layout: str = "parquet", encoding: str = "UTF-8") -> DataFrame:
+def patient_flow(spark: SparkSession, data_dir: str, layout: str = "parquet", encoding: str = "UTF-8", line_breaks: bool = True) -> DataFrame:
     """Moves between units within discharge episodes, from entry to exit."""
-    return follow_up.patient_flow(extracts.read_stays(raw_stays(spark, data_dir, layout, encoding), "rss_id"))
+    return follow_up.patient_flow(extracts.read_stays(raw_stays(spark, data_dir, layout, encoding, line_breaks), "rss_id"))
 
 
 def case_mix_duration_index(spark: SparkSession, data_dir: str, **params) -> DataFrame:

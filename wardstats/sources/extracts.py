@@ -60,15 +60,16 @@ EXTRACT_FILES = {
 }
 
 
-def load_raw(spark: SparkSession, path: str, fmt: str | None = None, encoding: str = "UTF-8") -> DataFrame:
+def load_raw(spark: SparkSession, path: str, fmt: str | None = None, encoding: str = "UTF-8", line_breaks: bool = True) -> DataFrame:
     """Load one extract without typing it: CSV (header, ``;``, all text, quotes doubled inside quotes) or Parquet.
 
     Quoted CSV fields may hold line breaks, so a task reads a whole CSV file;
-    ``path`` may be a folder of several, which are read side by side.
+    ``path`` may be a folder of several, which are read side by side. If no field
+    holds one, ``line_breaks=False`` lets several tasks share a large file.
     """
     fmt = fmt or ("csv" if str(path).lower().endswith(".csv") else "parquet")
     if fmt == "csv":
-        return spark.read.csv(str(path), header=True, sep=";", inferSchema=False, encoding=encoding, quote='"', escape='"', multiLine=True)
+        return spark.read.csv(str(path), header=True, sep=";", inferSchema=False, encoding=encoding, quote='"', escape='"', multiLine=line_breaks)
     if fmt == "parquet":
         return spark.read.parquet(str(path))
     raise ValueError(f"unknown extract format {fmt!r}; use 'csv' or 'parquet'")
@@ -192,20 +193,20 @@ def extract_paths(folder: str, layout: str = "parquet") -> dict[str, str]:
     return {table: f"{base}/{name}" for table, name in EXTRACT_FILES[layout].items()}
 
 
-def open_extracts(spark: SparkSession, folder: str, layout: str = "parquet", encoding: str = "UTF-8") -> Extracts:
+def open_extracts(spark: SparkSession, folder: str, layout: str = "parquet", encoding: str = "UTF-8", line_breaks: bool = True) -> Extracts:
     """Read and type the three extracts stored in ``folder``."""
     paths = extract_paths(folder, layout)
     fmt = "csv" if layout == "csv" else "parquet"
     return Extracts.from_raw(
-        load_raw(spark, paths["stays"], fmt, encoding),
-        load_raw(spark, paths["diagnoses"], fmt, encoding),
-        load_raw(spark, paths["procedures"], fmt, encoding),
+        load_raw(spark, paths["stays"], fmt, encoding, line_breaks),
+        load_raw(spark, paths["diagnoses"], fmt, encoding, line_breaks),
+        load_raw(spark, paths["procedures"], fmt, encoding, line_breaks),
     )
 
 
-def raw_stays(spark: SparkSession, folder: str, layout: str = "parquet", encoding: str = "UTF-8") -> DataFrame:
+def raw_stays(spark: SparkSession, folder: str, layout: str = "parquet", encoding: str = "UTF-8", line_breaks: bool = True) -> DataFrame:
     """The stay extract of ``folder`` as loaded, before typing."""
-    return load_raw(spark, extract_paths(folder, layout)["stays"], "csv" if layout == "csv" else "parquet", encoding)
+    return load_raw(spark, extract_paths(folder, layout)["stays"], "csv" if layout == "csv" else "parquet", encoding, line_breaks)
 
 
 __all__ = [
