@@ -9,7 +9,7 @@ import pytest
 from wardstats import jobs
 from wardstats.functions import BoundError
 
-from conftest import GOLDEN_DIAGNOSES, GOLDEN_PROCEDURES, GOLDEN_STAYS, by_unit
+from discharge_rows import GOLDEN_DIAGNOSES, GOLDEN_PROCEDURES, GOLDEN_STAYS, by_unit
 
 D = dt.datetime
 

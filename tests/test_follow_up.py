@@ -6,7 +6,7 @@ import datetime as dt
 
 from wardstats import jobs
 
-from conftest import GOLDEN_DIAGNOSES, GOLDEN_STAYS
+from discharge_rows import GOLDEN_DIAGNOSES, GOLDEN_STAYS
 
 D = dt.date
 

@@ -9,7 +9,7 @@ import pytest
 from wardstats import jobs
 from wardstats.plans.report import DETAIL_SCHEMA, SUMMARY_COLUMNS, SUMMARY_SCHEMA
 
-from conftest import by_unit, types_of
+from discharge_rows import by_unit, types_of
 
 D = dt.datetime
 

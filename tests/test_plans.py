@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from wardstats import jobs
 
-from conftest import GOLDEN_DIAGNOSES, GOLDEN_STAYS
+from discharge_rows import GOLDEN_DIAGNOSES, GOLDEN_STAYS
 
 
 def plan_text(df) -> str:

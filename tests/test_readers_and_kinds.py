@@ -11,7 +11,7 @@ from wardstats.plans.report import SUMMARY_SCHEMA
 from wardstats.sources import report_store
 from wardstats.sources.extracts import load_raw
 
-from conftest import by_unit
+from discharge_rows import by_unit
 from test_plans import plan_text
 
 

@@ -8,7 +8,7 @@ from wardstats import jobs
 from wardstats.plans.report import DETAIL_SCHEMA, SUMMARY_SCHEMA
 from wardstats.sources import report_store
 
-from conftest import by_unit
+from discharge_rows import by_unit
 
 
 def rows(df):
