@@ -16,7 +16,9 @@ from wardstats.llm import (
     near_dedup,
     piece_coding,
     secret_scan,
+    token_alignment,
     token_counts,
+    url_filter,
     vector_dedup,
 )
 
@@ -83,3 +85,20 @@ def text_scores(spark: SparkSession, data_dir: str, tokenizers: str | None = Non
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     docs = documents(spark, data_dir).withColumn("held_out", language_id.held_out(F.col("doc_id"), 7))
     return causal_lm.score(docs, "held_out", path).withColumnRenamed("id", "doc_id")
+
+
+#: Which pages a crawl may keep, by host and path.
+URL_RULES = ("block net/", "allow example.net/en/", "block example.com/de/", "allow org/fr/")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, rules: tuple[str, ...] = URL_RULES) -> DataFrame:
+    """For every page its host and path, the rule that fits best and whether the page is allowed."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url")
+    return url_filter.judge(pages, url_filter.rule_table(spark, rules)).withColumnRenamed("id", "page_id")
+
+
+def token_agreement(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers agree in every document; ``tokenizers`` defaults to TOKENIZER_DIR."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    paths = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    return token_alignment.agreement(documents(spark, data_dir), *paths).withColumnRenamed("id", "doc_id")
