@@ -23,7 +23,7 @@ def _whole(text, a, b):
     sides = []
     for side, given in ((a, " " + text), (b, " " + text)):
         ids = side.encode([given])[0]
-        spelled = [side.bytes.get(i, b"") for i in ids]
+        spelled = [side.bytes[i] for i in ids]
         if b"".join(spelled) != given.encode():
             return None
         ends = [sum(map(len, spelled[: k + 1])) for k in range(len(ids))]

@@ -7,7 +7,7 @@ merge within the same text; the pairs found in both directions are all that over
 ``groups`` of tokens that spell the same bytes.
 
 No token of either side reaches across a space that follows a visible character, so
-texts are cut there into stretches, and equal stretches are aligned once.
+texts are cut there into stretches, and equal stretches of a slice are aligned once.
 
 How often a pair of ids is linked in the whole corpus is summed up over slices of
 documents of about ``SLICE`` bytes. A slice then receives the sums of its own pairs
@@ -21,7 +21,9 @@ are left out. An empty table gives an empty result.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -33,22 +35,41 @@ from pyspark.sql import functions as F
 
 from wardstats.llm.texts import Words, keep, slices, text_sums
 
-SLICE = 1 << 20
+SLICE = 1 << 21
 #: A pair of ids as one number: the first side's id times this, plus the second side's.
 PAIR = 1 << 31
 #: First bytes of the characters of several bytes among which there are white spaces.
 MAYBE_SPACE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+#: Stretches that the byte-level tokenizer reads in one go.
+TOGETHER = 4096
+
+
+class Ragged(NamedTuple):
+    """Lists of numbers one after the other: list ``i`` is ``flat[cuts[i]:cuts[i + 1]]``."""
+
+    flat: np.ndarray
+    cuts: np.ndarray
+
+    @property
+    def sizes(self) -> np.ndarray:
+        return np.diff(self.cuts)
+
+    def take(self, which: np.ndarray) -> Ragged:
+        """The lists with the given numbers, in that order."""
+        sizes = self.sizes[which]
+        cuts = np.concatenate([[0], np.cumsum(sizes)])
+        return Ragged(self.flat[np.arange(cuts[-1]) + np.repeat(self.cuts[which] - cuts[:-1], sizes)], cuts)
 
 
 class Aligned(NamedTuple):
-    """A stretch's ids on both sides, how many of each are in each group, and its links, as arrays in bytes; ``text`` spells the groups."""
+    """For each stretch its ids on both sides, how many of each are in each group, its links, and its groups as text."""
 
-    a: bytes
-    b: bytes
-    a_sizes: bytes
-    b_sizes: bytes
-    links: bytes
-    text: bytes
+    a: Ragged
+    b: Ragged
+    a_sizes: Ragged
+    b_sizes: Ragged
+    links: Ragged
+    texts: list[bytes]
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -66,10 +87,12 @@ class ByteLevel:
 
         self.tokenizer, byte = Tokenizer.from_str(content), _byte_of_character()
         self.tokenizer.encode_special_tokens = True
-        self.bytes = {i: bytes(byte[c] for c in token) for token, i in self.tokenizer.get_vocab().items() if all(c in byte for c in token)}
+        self.bytes = [b""] * self.tokenizer.get_vocab_size()
+        for token, i in self.tokenizer.get_vocab().items():
+            self.bytes[i] = bytes(byte[c] for c in token) if all(c in byte for c in token) else b""
 
-    def encode(self, stretches: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch(stretches, add_special_tokens=False)]
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 class Pieces:
@@ -80,44 +103,18 @@ class Pieces:
 
         self.model = sentencepiece.SentencePieceProcessor(model_proto=content)
         piece = lambda i: bytes([int(self.model.id_to_piece(i)[3:5], 16)]) if self.model.is_byte(i) else self.model.id_to_piece(i).replace("▁", " ").encode()
-        self.bytes = {i: piece(i) for i in range(self.model.get_piece_size())}
+        self.bytes = [piece(i) for i in range(self.model.get_piece_size())]
         self.space = self.model.piece_to_id("▁")
 
-    def encode(self, stretches: list[str]) -> list[list[int]]:
-        found = self.model.encode([s[1:] for s in stretches], num_threads=1)
-        return [ids if len(s) > 1 else [self.space] for s, ids in zip(stretches, found)]
-
-
-def _tokens(ids: list[list[int]], spelled: dict[int, bytes], side: str) -> pd.DataFrame:
-    """All texts' tokens in order: the text's number, and where in all of them the token starts and ends."""
-    flat = np.array([i for one in ids for i in one], np.int64)
-    end = np.cumsum([len(spelled[i]) for i in flat.tolist()], dtype=np.int64)
-    start = np.concatenate([[0], end[:-1]])
-    return pd.DataFrame({"text": np.repeat(np.arange(len(ids)), [len(one) for one in ids]), "at": start[: len(flat)], f"{side}_end": end, side: np.arange(len(flat)), f"{side}_id": flat})
-
-
-def align(a_ids: list[list[int]], b_ids: list[list[int]], a_bytes: dict[int, bytes], b_bytes: dict[int, bytes]) -> list[Aligned]:
-    """The alignment of each text, given its ids on both sides, which spell the same bytes."""
-    a, b = _tokens(a_ids, a_bytes, "a"), _tokens(b_ids, b_bytes, "b")
-    covering = [pd.merge_asof(x, y, on="at", by="text")[["text", "a", "b"]] for x, y in ((a, b), (b, a))]
-    links = pd.concat(covering).drop_duplicates(["a", "b"]).sort_values(["a", "b"])
-    codes = a["a_id"].to_numpy()[links["a"]] * PAIR + b["b_id"].to_numpy()[links["b"]]
-    count = len(a_ids)
-    link_cuts = np.searchsorted(links["text"].to_numpy(), np.arange(count + 1))
-    together = np.intersect1d(a["a_end"], b["b_end"])
-    ends = [np.searchsorted(side, together) + 1 for side in (a["a_end"].to_numpy(), b["b_end"].to_numpy())]
-    sizes = [np.diff(e, prepend=0).astype(np.int32) for e in ends]
-    cuts = np.searchsorted(a["text"].to_numpy()[ends[0] - 1], np.arange(count + 1))
-    out = []
-    for i, (one, other) in enumerate(zip(a_ids, b_ids)):
-        groups, x, y = slice(cuts[i], cuts[i + 1]), 0, 0
-        spelled = []
-        for m, n in zip(sizes[0][groups].tolist(), sizes[1][groups].tolist()):
-            spelled.append(f"{','.join(map(str, one[x : x + m]))}|{','.join(map(str, other[y : y + n]))}")
-            x, y = x + m, y + n
-        arrays = (np.array(one, np.int32), np.array(other, np.int32), sizes[0][groups], sizes[1][groups], codes[link_cuts[i] : link_cuts[i + 1]])
-        out.append(Aligned(*(x.tobytes() for x in arrays), ";".join(spelled).encode()))
-    return out
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        found = self.model.encode([t[1:] for t in texts], num_threads=1)
+        return [ids if len(t) > 1 else [self.space] for t, ids in zip(texts, found)]
+
+
+def _visible(data: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Whether the character before each place is surely no white space."""
+    last = data[end - 1]
+    return (last > 32) & ~((last >= 0x80) & (MAYBE_SPACE[data[end - 2]] | MAYBE_SPACE[data[end - 3]]))
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray) -> Words:
@@ -125,40 +122,79 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> Words:
     full = np.diff(offsets) > 0
     data = np.insert(data, offsets[:-1][full], 32)
     offsets = offsets + np.concatenate([[0], np.cumsum(full)])
-    before = np.concatenate([np.zeros(3, np.uint8), data])[: len(data) + 3]
-    visible = (before[2:-1] > 32) & ~((before[2:-1] >= 0x80) & (MAYBE_SPACE[before[1:-2]] | MAYBE_SPACE[before[:-3]]))
-    cut = (data == 32) & visible
-    cut[offsets[:-1][full]] = True
-    start = np.flatnonzero(cut)
+    space = np.flatnonzero(data == 32)
+    start = np.union1d(space[_visible(data, space)], offsets[:-1][full])
     return Words(data, start, np.append(start[1:], len(data)) if len(start) else start, np.searchsorted(start, offsets))
 
 
+def _tokens(tokens: Ragged, sizes: np.ndarray, side: str) -> pd.DataFrame:
+    """All tokens in order: the number of their text, and where in all texts they start."""
+    end = np.cumsum(sizes[tokens.flat])
+    return pd.DataFrame({"text": np.repeat(np.arange(len(tokens.sizes)), tokens.sizes), "at": end - sizes[tokens.flat], side: np.arange(len(end))})
+
+
+def _spell(a: Ragged, b: Ragged, a_sizes: np.ndarray, b_sizes: np.ndarray, group_cuts: np.ndarray) -> list[bytes]:
+    """The groups of each text as ``a1,a2|b1;a3|b2;``, written for all texts at a time."""
+    first = np.concatenate([np.cumsum(b_sizes) - b_sizes, [len(b.flat)]])  # tokens of the second side before each group
+    group_a, group_b = np.repeat(np.arange(len(a_sizes)), a_sizes), np.repeat(np.arange(len(b_sizes)), b_sizes)
+    place = np.concatenate([np.arange(len(a.flat)) + first[group_a], np.arange(len(b.flat)) + np.cumsum(a_sizes)[group_b]])
+    ids, marks = np.empty(len(place), np.int64), np.full(len(place), ord(","), np.uint8)
+    ids[place] = np.concatenate([a.flat, b.flat])
+    ends = np.cumsum(a_sizes + b_sizes)
+    marks[ends - b_sizes - 1], marks[ends - 1] = ord("|"), ord(";")
+    width = len(str(ids.max(initial=0)))
+    digits = ids[:, None] // 10 ** np.arange(width - 1, -1, -1)
+    shown = np.column_stack([digits > 0, np.ones(len(ids), bool)])
+    shown[:, width - 1] = True
+    written = np.column_stack([(digits % 10 + ord("0")).astype(np.uint8), marks])[shown].tobytes()
+    token_ends = np.concatenate([[0], np.cumsum(shown.sum(axis=1))])
+    cuts = token_ends[np.concatenate([[0], ends])[group_cuts]].tolist()
+    return [written[x:y] for x, y in zip(cuts, cuts[1:])]
+
+
 class Aligner:
-    """Alignments of stretches, each worked out once; forgets all beyond ``most``."""
-
-    def __init__(self, first: str, second: bytes, most: int = 1 << 17):
-        self.a, self.b, self.most = ByteLevel(first), Pieces(second), most
-        self.known: dict[int, Aligned | None] = {}
-
-    def of(self, words: Words) -> tuple[list[Aligned | None], np.ndarray]:
-        """The alignments of the different stretches among ``words`` (None if a side spells other bytes), and which one each has."""
-        hashes, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-        if len(self.known) > self.most:
-            self.known = {}
-        keys = hashes.tolist()
-        new = [(k, words.word(i)) for k, i in zip(keys, first.tolist()) if k not in self.known]
-        for at in range(0, len(new), 4096):
-            part = new[at : at + 4096]
-            texts = [raw.decode(errors="replace") for _, raw in part]
-            a_ids, b_ids = self.a.encode(texts), self.b.encode(texts)
-            spell = lambda ids, side: b"".join(side.bytes.get(i, b"") for i in ids)
-            same = [spell(x, self.a) == raw == spell(y, self.b) for (_, raw), x, y in zip(part, a_ids, b_ids)]
-            self.known.update((k, None) for k, _ in part)
-            good = [i for i, s in enumerate(same) if s]
-            if good:
-                found = align([a_ids[i] for i in good], [b_ids[i] for i in good], self.a.bytes, self.b.bytes)
-                self.known.update((part[i][0], f) for i, f in zip(good, found))
-        return [self.known[k] for k in keys], which
+    def __init__(self, first: str, second: bytes):
+        self.a, self.b = ByteLevel(first), Pieces(second)
+        self.a_bytes, self.b_bytes = (np.array([len(x) for x in side.bytes]) for side in (self.a, self.b))
+
+    def _encode(self, texts: list[str], apart: np.ndarray) -> tuple[Ragged, Ragged]:
+        """Ids on both sides. Texts are read together by the first tokenizer, but nothing follows those that are ``apart``."""
+        cuts = np.union1d(np.flatnonzero(apart) + 1, np.append(np.arange(0, len(texts), TOGETHER), len(texts))).tolist()
+        read = self.a.encode(["".join(texts[x:y]) for x, y in zip(cuts, cuts[1:])])
+        a = np.fromiter(chain.from_iterable(read), np.int64)
+        ends = np.cumsum([len(t.encode()) for t in texts])
+        a_cuts = np.concatenate([[0], np.searchsorted(np.cumsum(self.a_bytes[a]), ends, "right")])
+        found = self.b.encode(texts)
+        return Ragged(a, a_cuts), Ragged(np.fromiter(chain.from_iterable(found), np.int64), np.concatenate([[0], np.cumsum([len(f) for f in found])]))
+
+    def align(self, words: Words) -> tuple[Aligned, np.ndarray, np.ndarray]:
+        """The alignments of the different stretches among ``words``, which one each word has, and which are spelled differently by a side."""
+        _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+        raw = words.data.tobytes()
+        spelled = [raw[x:y] for x, y in zip(words.start[first].tolist(), words.end[first].tolist())]
+        texts = [x.decode(errors="replace") for x in spelled]
+        a, b = self._encode(texts, ~_visible(words.data, words.end[first]))
+        bad = np.zeros(len(texts), bool)
+        whole = b"".join(spelled)
+        if not all(b"".join(map(side.bytes.__getitem__, ids.flat.tolist())) == whole for side, ids in ((self.a, a), (self.b, b))):
+            for side, ids in ((self.a, a), (self.b, b)):
+                flat, cuts = ids.flat.tolist(), ids.cuts.tolist()
+                bad |= [b"".join(map(side.bytes.__getitem__, flat[x:y])) != text for x, y, text in zip(cuts, cuts[1:], spelled)]
+            a, b = (Ragged(ids.flat[np.repeat(~bad, ids.sizes)], np.concatenate([[0], np.cumsum(np.where(bad, 0, ids.sizes))])) for ids in (a, b))
+        return self._align(a, b), which, bad
+
+    def _align(self, a: Ragged, b: Ragged) -> Aligned:
+        """The alignment of texts from their ids on both sides, which spell the same bytes."""
+        left, right = _tokens(a, self.a_bytes, "a"), _tokens(b, self.b_bytes, "b")
+        covering = [pd.merge_asof(x, y, on="at", by="text")[["text", "a", "b"]] for x, y in ((left, right), (right, left))]
+        links = pd.concat(covering).drop_duplicates(["a", "b"]).sort_values(["a", "b"])
+        codes = a.flat[links["a"]] * PAIR + b.flat[links["b"]]
+        numbers = np.arange(len(a.sizes) + 1)
+        a_ends, b_ends = np.cumsum(self.a_bytes[a.flat]), np.cumsum(self.b_bytes[b.flat])
+        together = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        sizes = [np.diff(np.searchsorted(ends, together) + 1, prepend=0) for ends in (a_ends, b_ends)]
+        cuts = np.searchsorted(left["text"].to_numpy()[np.cumsum(sizes[0]) - 1], numbers)
+        return Aligned(a, b, *(Ragged(x, cuts) for x in sizes), Ragged(codes, np.searchsorted(links["text"], numbers)), _spell(a, b, *sizes, cuts))
 
 
 @lru_cache(1)
@@ -171,8 +207,21 @@ def _files(docs: DataFrame, byte_level: str, pieces: str):
         return docs.sparkSession.sparkContext.broadcast((f.read(), g.read()))
 
 
-def _numbers(parts: list[bytes], kind=np.int32) -> np.ndarray:
-    return np.frombuffer(b"".join(parts), kind)
+def _aligned_slices(batches: Iterator[pa.RecordBatch], files) -> Iterator[tuple[pa.Array, Aligned, Ragged]]:
+    """For each slice of documents their ids, the alignments of its different stretches, and which ones each document has.
+
+    A document with a stretch that a side spells differently has none.
+    """
+    aligner = _aligner(*files.value)
+    for batch in batches:
+        for start, stop, data, offsets in slices(batch.column("text"), SLICE):
+            words = stretches(data, offsets)
+            aligned, which, bad = aligner.align(words)
+            uses = Ragged(which, words.first)
+            if bad.any():
+                stay = text_sums(bad[which].astype(np.int64), words.first) == 0
+                uses = Ragged(which[np.repeat(stay, words.counts)], np.concatenate([[0], np.cumsum(np.where(stay, words.counts, 0))]))
+            yield batch.column("id").slice(start, stop - start), aligned, uses
 
 
 def token_groups(docs: DataFrame, byte_level: str, pieces: str, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -182,18 +231,10 @@ def token_groups(docs: DataFrame, byte_level: str, pieces: str, id: str = "doc_i
     names = Aligned._fields[:4]
 
     def run(batches):
-        for batch in batches:
-            for start, stop, data, offsets in slices(batch.column("text"), SLICE):
-                words = stretches(data, offsets)
-                known, which = _aligner(*files.value).of(words)
-                columns = {name: [] for name in names}
-                for low, high in zip(words.first, words.first[1:]):
-                    own = [known[i] for i in which[low:high].tolist()]
-                    own = own if None not in own else []
-                    for name in names:
-                        columns[name].append(_numbers([getattr(x, name) for x in own]))
-                arrays = [pa.array(c, pa.list_(pa.int32())) for c in columns.values()]
-                yield pa.RecordBatch.from_arrays([batch.column("id").slice(start, stop - start), *arrays], ["id", *names])
+        for ids, aligned, uses in _aligned_slices(batches, files):
+            lists = [getattr(aligned, name).take(uses.flat) for name in names]
+            arrays = [pa.ListArray.from_arrays(x.cuts[uses.cuts].astype(np.int32), pa.array(x.flat.astype(np.int32))) for x in lists]
+            yield pa.RecordBatch.from_arrays([ids, *arrays], ["id", *names])
 
     return docs.mapInArrow(run, f"id {dict(docs.dtypes)['id']}, " + ", ".join(f"{name} array<int>" for name in names))
 
@@ -210,39 +251,22 @@ def _encoded(docs: DataFrame, files) -> DataFrame:
     int_lists = ("use_cuts", "uses", "pair_cuts", "pairs")
 
     def run(batches):
-        number = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for start, stop, data, offsets in slices(batch.column("text"), SLICE):
-                words = stretches(data, offsets)
-                known, which = _aligner(*files.value).of(words)
-                bad = np.array([k is None for k in known], bool)
-                if bad.any():  # texts with such a stretch have no tokens at all
-                    spoilt = text_sums(bad[which].astype(np.int64), words.first) > 0
-                    stay = np.repeat(~spoilt, words.counts)
-                    which, cuts = which[stay], np.concatenate([[0], np.cumsum(np.where(spoilt, 0, words.counts))])
-                    known = [k or Aligned(*[b""] * 6) for k in known]
-                else:
-                    cuts = words.first
-                sizes = {name: np.array([len(getattr(k, name)) for k in known], np.int64) for name in ("a", "b", "a_sizes", "links")}
-                links = _numbers([k.links for k in known], np.int64)
-                codes, places = np.unique(links, return_inverse=True)
-                often = np.bincount(which, minlength=len(known))
-                weights = np.bincount(places, np.repeat(often, sizes["links"] // 8), len(codes)).astype(np.int64)
-                used, spelled = which.tolist(), [k.text for k in known]
-                groups = [";".encode().join([spelled[i] for i in used[x:y]]) for x, y in zip(cuts.tolist(), cuts[1:].tolist())]
-                counts = [text_sums((sizes[name] // width)[which], cuts) for name, width in (("a", 4), ("b", 4), ("a_sizes", 4), ("links", 8))]
-                row = {
-                    "slice": number,
-                    "ids": batch.column("id").slice(start, stop - start),
-                    "digests": [hashlib.sha256(g).hexdigest() if g else "" for g in groups],
-                    **dict(zip(long_lists, [*counts, codes, weights])),
-                    **dict(zip(int_lists, [cuts, which, np.concatenate([[0], np.cumsum(sizes["links"] // 8)]), places])),
-                }
-                number += 1
-                arrays = [pa.array([row.pop("slice")]), pa.ListArray.from_arrays([0, stop - start], row.pop("ids"))]
-                types = {"digests": pa.string(), **dict.fromkeys(long_lists, pa.int64()), **dict.fromkeys(int_lists, pa.int32())}
-                arrays += [pa.ListArray.from_arrays([0, len(v)], pa.array(v).cast(types[name])) for name, v in row.items()]
-                yield pa.RecordBatch.from_arrays(arrays, ["slice", "ids", *row])
+        slice_number = TaskContext.get().partitionId() << 32
+        for ids, aligned, uses in _aligned_slices(batches, files):
+            links, which = aligned.links, uses.flat
+            codes, places = np.unique(links.flat, return_inverse=True)
+            weights = np.bincount(places, np.repeat(np.bincount(which, minlength=len(links.sizes)), links.sizes), len(codes))
+            spelled, used = aligned.texts, which.tolist()
+            groups = [b"".join([spelled[i] for i in used[x:y]])[:-1] for x, y in zip(uses.cuts.tolist(), uses.cuts[1:].tolist())]
+            counts = [text_sums(x.sizes[which], uses.cuts) for x in (aligned.a, aligned.b, aligned.a_sizes, links)]
+            lists = {
+                "digests": (pa.string(), [hashlib.sha256(g).hexdigest() if g else "" for g in groups]),
+                **{name: (pa.int64(), x) for name, x in zip(long_lists, [*counts, codes, weights.astype(np.int64)])},
+                **{name: (pa.int32(), x) for name, x in zip(int_lists, [uses.cuts, which, links.cuts, places])},
+            }
+            arrays = [pa.ListArray.from_arrays([0, len(x)], pa.array(x).cast(kind)) for kind, x in lists.values()]
+            yield pa.RecordBatch.from_arrays([pa.array([slice_number]), pa.ListArray.from_arrays([0, len(ids)], ids), *arrays], ["slice", "ids", *lists])
+            slice_number += 1
 
     schema = f"slice long, ids array<{kind}>, digests array<string>, "
     schema += ", ".join([*(f"{n} array<long>" for n in long_lists), *(f"{n} array<int>" for n in int_lists)])
