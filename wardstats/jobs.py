@@ -20,6 +20,7 @@ from wardstats.plans import report, run
 from wardstats.plans.measures import ReportParams, UnitMeasures
 from wardstats.sources import extracts
 from wardstats.sources.extracts import Extracts, open_extracts, raw_stays
+from wardstats.streaming import incremental
 
 Job = Callable[..., DataFrame]
 
@@ -418,3 +419,8 @@ def discharge_report(spark: SparkSession, data_dir: str, target: str | None = No
     target = target or run.default_target(spark, "discharge-report")
     return run.discharge_report(measures(spark, data_dir, **params), target)
 
+
+def incremental_summary(spark: SparkSession, data_dir: str, target: str | None = None, files_per_delivery: int | None = None) -> DataFrame:
+    """The unit summary kept under ``target``, after taking in the extract files that arrived since the last call."""
+    target = target or run.default_target(spark, "incremental-summary")
+    return incremental.incremental_summary(spark, data_dir, target, files_per_delivery)

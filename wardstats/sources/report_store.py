@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -46,20 +47,14 @@ def table_path(target: str, run_id: str, name: str) -> str:
     return f"{_base(target)}/runs/{run_id}/{name}"
 
 
-def write_run(
-    spark: SparkSession,
-    tables: dict[str, DataFrame],
-    target: str,
-    partition_by: dict[str, str] | None = None,
-) -> str:
-    """Write every table of one run, then commit the run; returns its id.
+def write_tables(tables: dict[str, DataFrame], target: str, run_id: str, partition_by: dict[str, str] | None = None) -> None:
+    """Write tables of a run that is not committed yet, so that no reader sees them.
 
     ``partition_by`` maps a table name to a column whose values each get a
     folder of their own (``<column>=<value>``); those tables are first
     clustered on that column so each folder is written by one task.
     """
     partition_by = partition_by or {}
-    run_id = new_run_id()
     for name, df in tables.items():
         column = partition_by.get(name)
         if column:
@@ -68,14 +63,30 @@ def write_run(
             )
         else:
             df.write.mode("errorifexists").parquet(table_path(target, run_id, name))
+
+
+def commit(spark: SparkSession, tables: Iterable[str], target: str, run_id: str) -> None:
+    """Make a run visible to readers, with the tables named."""
     committed_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    commit = spark.createDataFrame([(run_id, list(tables), committed_at)], COMMIT_SCHEMA)
-    commit.coalesce(1).write.mode("append").parquet(f"{_base(target)}/_commits")
+    row = spark.createDataFrame([(run_id, list(tables), committed_at)], COMMIT_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(f"{_base(target)}/_commits")
+
+
+def write_run(
+    spark: SparkSession, tables: dict[str, DataFrame], target: str, partition_by: dict[str, str] | None = None
+) -> str:
+    """Write every table of one run, then commit the run; returns its id."""
+    run_id = new_run_id()
+    write_tables(tables, target, run_id, partition_by)
+    commit(spark, tables, target, run_id)
     return run_id
 
 
-def latest_run(spark: SparkSession, target: str, table: str | None = None) -> str | None:
-    """Id of the latest committed run under ``target`` (that wrote ``table``, if given), or ``None`` if there is none."""
+def latest_run(spark: SparkSession, target: str, table: str | None = None, before: str | None = None) -> str | None:
+    """Id of the latest committed run under ``target``, or ``None`` if there is none.
+
+    With ``table``, of those that wrote it; with ``before``, of those whose id sorts before it.
+    """
     try:
         commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{_base(target)}/_commits")
     except AnalysisException as error:
@@ -84,6 +95,8 @@ def latest_run(spark: SparkSession, target: str, table: str | None = None) -> st
         raise
     if table is not None:
         commits = commits.where(F.array_contains("tables", table))
+    if before is not None:
+        commits = commits.where(F.col("run_id") < before)
     row = commits.agg(F.max("run_id").alias("run_id")).first()
     return row["run_id"] if row else None
 
