@@ -21,7 +21,7 @@ are left out. An empty table gives an empty result.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
@@ -36,12 +36,14 @@ from pyspark.sql import functions as F
 from wardstats.llm.texts import Words, keep, slices, text_sums
 
 SLICE = 1 << 21
+#: Slices that a task receives sums for.
+SLICES_PER_TASK = 8
 #: A pair of ids as one number: the first side's id times this, plus the second side's.
 PAIR = 1 << 31
 #: First bytes of the characters of several bytes among which there are white spaces.
 MAYBE_SPACE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
-#: Stretches that the byte-level tokenizer reads in one go.
-TOGETHER = 4096
+#: Different stretches that are aligned at a time, which bounds the memory a task needs.
+TOGETHER = 1 << 14
 
 
 class Ragged(NamedTuple):
@@ -61,6 +63,13 @@ class Ragged(NamedTuple):
         return Ragged(self.flat[np.arange(cuts[-1]) + np.repeat(self.cuts[which] - cuts[:-1], sizes)], cuts)
 
 
+    @staticmethod
+    def join(parts: Iterable[Ragged]) -> Ragged:
+        """All parts' lists, one part after the other."""
+        parts = [Ragged(np.empty(0, np.int64), np.zeros(1, np.int64)), *parts]
+        return Ragged(np.concatenate([p.flat for p in parts]), np.concatenate([[0], np.cumsum(np.concatenate([p.sizes for p in parts]))]))
+
+
 class Aligned(NamedTuple):
     """For each stretch its ids on both sides, how many of each are in each group, its links, and its groups as text."""
 
@@ -159,7 +168,7 @@ class Aligner:
 
     def _encode(self, texts: list[str], apart: np.ndarray) -> tuple[Ragged, Ragged]:
         """Ids on both sides. Texts are read together by the first tokenizer, but nothing follows those that are ``apart``."""
-        cuts = np.union1d(np.flatnonzero(apart) + 1, np.append(np.arange(0, len(texts), TOGETHER), len(texts))).tolist()
+        cuts = np.union1d(np.flatnonzero(apart) + 1, [0, len(texts)]).tolist()
         read = self.a.encode(["".join(texts[x:y]) for x, y in zip(cuts, cuts[1:])])
         a = np.fromiter(chain.from_iterable(read), np.int64)
         ends = np.cumsum([len(t.encode()) for t in texts])
@@ -171,6 +180,12 @@ class Aligner:
         """The alignments of the different stretches among ``words``, which one each word has, and which are spelled differently by a side."""
         _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
         raw = words.data.tobytes()
+        parts = [self._align_some(words, raw, first[at : at + TOGETHER]) for at in range(0, len(first), TOGETHER)]
+        joined = [Ragged.join(getattr(aligned, name) for aligned, _ in parts) for name in Aligned._fields[:-1]]
+        texts = [text for aligned, _ in parts for text in aligned.texts]
+        return Aligned(*joined, texts), which, np.concatenate([np.zeros(0, bool), *(bad for _, bad in parts)])
+
+    def _align_some(self, words: Words, raw: bytes, first: np.ndarray) -> tuple[Aligned, np.ndarray]:
         spelled = [raw[x:y] for x, y in zip(words.start[first].tolist(), words.end[first].tolist())]
         texts = [x.decode(errors="replace") for x in spelled]
         a, b = self._encode(texts, ~_visible(words.data, words.end[first]))
@@ -181,7 +196,7 @@ class Aligner:
                 flat, cuts = ids.flat.tolist(), ids.cuts.tolist()
                 bad |= [b"".join(map(side.bytes.__getitem__, flat[x:y])) != text for x, y, text in zip(cuts, cuts[1:], spelled)]
             a, b = (Ragged(ids.flat[np.repeat(~bad, ids.sizes)], np.concatenate([[0], np.cumsum(np.where(bad, 0, ids.sizes))])) for ids in (a, b))
-        return self._align(a, b), which, bad
+        return self._align(a, b), bad
 
     def _align(self, a: Ragged, b: Ragged) -> Aligned:
         """The alignment of texts from their ids on both sides, which spell the same bytes."""
@@ -289,9 +304,10 @@ def agreement(docs: DataFrame, byte_level: str, pieces: str, id: str = "doc_id",
     # At most as many rows share a second id as there are first ids.
     same = Window.partitionBy(F.col("code") % PAIR)
     counts = keep(counts.withColumn("best", (F.col("n") == F.max("n").over(same)).cast("int")))
-    needed = encoded.select("slice", F.posexplode("codes").alias("place", "code")).join(counts, "code")
+    tasks = 1 + encoded.count() // SLICES_PER_TASK
+    needed = encoded.select("slice", F.posexplode("codes").alias("place", "code")).join(counts, "code").repartition(tasks, "slice")
     sums = needed.groupBy("slice").agg(F.sort_array(F.collect_list(F.struct("place", "n", "best"))).alias("of"))
-    both = encoded.drop("codes", "weights").join(sums.select("slice", "of.n", "of.best"), "slice", "left")
+    both = encoded.drop("codes", "weights").repartition(tasks, "slice").join(sums.select("slice", "of.n", "of.best"), "slice", "left")
     columns = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
     def run(batches):
