@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from wardstats.llm.texts import Words, keep, slices, text_sums
 
-SLICE = 1 << 21
+SLICE = 1 << 20
 #: Slices that a task receives sums for.
 SLICES_PER_TASK = 8
 #: A pair of ids as one number: the first side's id times this, plus the second side's.
@@ -43,7 +43,7 @@ PAIR = 1 << 31
 #: First bytes of the characters of several bytes among which there are white spaces.
 MAYBE_SPACE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 #: Different stretches that are aligned at a time, which bounds the memory a task needs.
-TOGETHER = 1 << 14
+TOGETHER = 1 << 13
 
 
 class Ragged(NamedTuple):
