@@ -259,11 +259,12 @@ def _encoded(docs: DataFrame, files) -> DataFrame:
 
     ``codes`` are its different pairs of ids and ``weights`` how often each is linked.
     Stretch ``i`` has the pairs ``pairs[pair_cuts[i]:pair_cuts[i + 1]]``, as places in
-    ``codes``; document ``d`` has the stretches ``uses[use_cuts[d]:use_cuts[d + 1]]``.
+    ``codes``; document ``d`` has the stretches ``uses[use_cuts[d]:use_cuts[d + 1]]``. These
+    are numbers of 4 bytes in binary columns, which Spark moves as they are.
     """
     kind = dict(docs.dtypes)["id"]
     long_lists = ("n_a", "n_b", "n_groups", "n_links", "codes", "weights")
-    int_lists = ("use_cuts", "uses", "pair_cuts", "pairs")
+    binary = ("use_cuts", "uses", "pair_cuts", "pairs")
 
     def run(batches):
         slice_number = TaskContext.get().partitionId() << 32
@@ -277,14 +278,14 @@ def _encoded(docs: DataFrame, files) -> DataFrame:
             lists = {
                 "digests": (pa.string(), [hashlib.sha256(g).hexdigest() if g else "" for g in groups]),
                 **{name: (pa.int64(), x) for name, x in zip(long_lists, [*counts, codes, weights.astype(np.int64)])},
-                **{name: (pa.int32(), x) for name, x in zip(int_lists, [uses.cuts, which, links.cuts, places])},
             }
+            packed = [pa.array([x.astype(np.int32).tobytes()], pa.binary()) for x in (uses.cuts, which, links.cuts, places)]
             arrays = [pa.ListArray.from_arrays([0, len(x)], pa.array(x).cast(kind)) for kind, x in lists.values()]
-            yield pa.RecordBatch.from_arrays([pa.array([slice_number]), pa.ListArray.from_arrays([0, len(ids)], ids), *arrays], ["slice", "ids", *lists])
+            yield pa.RecordBatch.from_arrays([pa.array([slice_number]), pa.ListArray.from_arrays([0, len(ids)], ids), *arrays, *packed], ["slice", "ids", *lists, *binary])
             slice_number += 1
 
     schema = f"slice long, ids array<{kind}>, digests array<string>, "
-    schema += ", ".join([*(f"{n} array<long>" for n in long_lists), *(f"{n} array<int>" for n in int_lists)])
+    schema += ", ".join([*(f"{n} array<long>" for n in long_lists), *(f"{n} binary" for n in binary)])
     return docs.mapInArrow(run, schema)
 
 
@@ -313,11 +314,12 @@ def agreement(docs: DataFrame, byte_level: str, pieces: str, id: str = "doc_id",
     def run(batches):
         for batch in batches:
             for i in range(batch.num_rows):
-                part = {name: batch.column(name)[i].values for name in batch.schema.names if name != "slice"}
-                of = lambda name: np.asarray(part[name]) if part[name] is not None else np.empty(0, np.int64)
-                places = of("pairs")
-                sums = [text_sums(text_sums(of(name).astype(np.int64)[places], of("pair_cuts"))[of("uses")], of("use_cuts")) for name in ("best", "n")]
-                arrays = [part["ids"], *(part[name] for name in columns[:4]), *map(pa.array, sums), part["digests"]]
+                row = {name: batch.column(name)[i] for name in batch.schema.names}
+                packed = lambda name: np.frombuffer(row[name].as_buffer(), np.int32)
+                known = [np.asarray(row[name].values).astype(np.int64) if row[name].is_valid else np.empty(0, np.int64) for name in ("best", "n")]
+                by_stretch = [text_sums(x[packed("pairs")], packed("pair_cuts")) for x in known]
+                sums = [text_sums(x[packed("uses")], packed("use_cuts")) for x in by_stretch]
+                arrays = [row["ids"].values, *(row[name].values for name in columns[:4]), *map(pa.array, sums), row["digests"].values]
                 yield pa.RecordBatch.from_arrays(arrays, ["id", *columns, "groups_sha256"])
 
     return both.mapInArrow(run, f"id {dict(docs.dtypes)['id']}, " + ", ".join(f"{c} long" for c in columns) + ", groups_sha256 string")
