@@ -371,6 +371,38 @@ def _top(kind: str) -> str:
     return BASE + f"SELECT unit, rank, code, n, pct FROM ranked WHERE kind = '{kind}'"
 
 
+# Stay rows with their episode and sex, typed.
+_EPISODES = f""", r AS (
+  SELECT pmr_id::BIGINT AS pmr_id, rss_id::BIGINT AS rss_id, {_present('pmr_um')} AS unit, {_present('pmr_sex')} AS sex,
+         {_date('pmr_startdate')} AS a, {_date('pmr_enddate')} AS b, {_decimal('pmr_duration')} AS duration
+  FROM rum_stays
+)"""
+
+EXPOSURE_CONTACTS_SQL = BASE + _EPISODES + """, sick AS (
+  SELECT DISTINCT pmsi_rum_pmr_id AS id FROM d WHERE regexp_matches(upper(prd_code), '^[\\s\\x{00A0}]*A1[5-9]')
+), present AS (
+  SELECT DISTINCT pmr_id, rss_id, unit, a::DATE AS a, b::DATE AS b, pmr_id IN (SELECT id FROM sick WHERE id IS NOT NULL) AS carrier
+  FROM r WHERE unit IS NOT NULL AND a::DATE <= b::DATE
+), met AS (
+  SELECT x.pmr_id, x.unit, x.carrier, y.pmr_id AS source, unnest(generate_series(greatest(x.a, y.a), least(x.b, y.b), INTERVAL 1 DAY))::DATE AS day
+  FROM present x JOIN present y ON y.carrier AND x.unit = y.unit AND x.a <= y.b AND y.a <= x.b
+    AND x.pmr_id <> y.pmr_id AND (x.rss_id = y.rss_id) IS NOT TRUE
+)
+SELECT pmr_id, unit, carrier, count(DISTINCT source)::BIGINT AS n_sources, min(day) AS first_contact, count(DISTINCT day)::BIGINT AS n_days
+FROM met GROUP BY pmr_id, unit, carrier"""
+
+STAY_CONFLICTS_SQL = BASE + _EPISODES + """, codes_of AS (
+  SELECT pmsi_rum_pmr_id AS pmr_id, regexp_replace(upper(prd_code), '[.\\s\\x{00A0}]', '', 'g') AS code FROM dk WHERE kind = 'dp'
+)
+SELECT pmr_id::BIGINT AS pmr_id, 'reused_id' AS conflict FROM (SELECT DISTINCT * FROM rum_stays) GROUP BY pmr_id HAVING count(*) > 1
+UNION SELECT pmr_id, 'reversed_dates' FROM r WHERE b < a
+UNION SELECT pmr_id, 'duration' FROM r WHERE b >= a AND abs(duration - (b::DATE - a::DATE)) >= 1
+UNION SELECT pmr_id, 'several_dp' FROM codes_of WHERE pmr_id IN (SELECT pmr_id FROM r) GROUP BY pmr_id HAVING count(DISTINCT code) > 1
+UNION SELECT x.pmr_id, 'overlap' FROM r x JOIN r y ON x.rss_id = y.rss_id AND x.pmr_id <> y.pmr_id
+  AND x.a::DATE < x.b::DATE AND y.a::DATE < y.b::DATE AND x.a::DATE < y.b::DATE AND y.a::DATE < x.b::DATE
+UNION SELECT x.pmr_id, 'sex' FROM r x JOIN r y ON x.rss_id = y.rss_id AND x.sex <> y.sex"""
+
+
 def statements() -> dict[str, str]:
     """Query name to DuckDB SQL, for every job whose default result SQL can state."""
     out = {
@@ -424,6 +456,9 @@ def statements() -> dict[str, str]:
         "write_summary": UNIT_SUMMARY_SQL,
         "write_unit_reports": UNIT_DETAIL_SQL,
         "discharge_report": UNIT_SUMMARY_SQL,
+        "incremental_summary": UNIT_SUMMARY_SQL,
+        "exposure_contacts": EXPOSURE_CONTACTS_SQL,
+        "stay_conflicts": STAY_CONFLICTS_SQL,
     }
     for measure in _MEASURES:
         out[measure] = BASE + f"SELECT unit, {measure} FROM summary"

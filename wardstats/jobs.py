@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstats.functions import KINDS
-from wardstats.operators import activity, coding, cohort, follow_up, quality
+from wardstats.operators import activity, breaks, coding, cohort, conflicts, exposure, follow_up, quality
 from wardstats.plans import report, run
 from wardstats.plans.measures import ReportParams, UnitMeasures
 from wardstats.sources import extracts
@@ -396,6 +396,26 @@ def case_mix_duration_index(spark: SparkSession, data_dir: str, **params) -> Dat
     return follow_up.case_mix_duration_index(cohort_stays(spark, data_dir, **params))
 
 
+def activity_breaks(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    """When each unit's activity moved to another level and stayed there, such as after an opening, a closure or a merger."""
+    return breaks.activity_breaks(cohort_stays(spark, data_dir, **params))
+
+
+def exposure_contacts(spark: SparkSession, data_dir: str, codes: tuple[str, ...] = exposure.TUBERCULOSIS, **stored) -> DataFrame:
+    """Stays that shared a unit with a carrier of an infectious disease, so that they can be warned and tested.
+
+    ``codes`` are the beginnings of the disease's diagnosis codes.
+    """
+    stays = extracts.read_stays(raw_stays(spark, data_dir, **stored), "rss_id")
+    return exposure.exposure_contacts(stays, read_diagnoses(spark, data_dir, **stored), codes)
+
+
+def stay_conflicts(spark: SparkSession, data_dir: str, **stored) -> DataFrame:
+    """Stays whose records contradict each other, so that they can be corrected before the report is made."""
+    raw = raw_stays(spark, data_dir, **stored)
+    return conflicts.stay_conflicts(raw, extracts.read_stays(raw, "rss_id", "pmr_sex"), read_diagnoses(spark, data_dir, **stored))
+
+
 # ---------------------------------------------------------------- writing
 
 
