@@ -47,6 +47,8 @@ FEW, BLOCK = 256, 2048
 _random = np.random.Generator(np.random.PCG64(10))
 _FACTORS = _random.integers(0, 2**32, BANDS * BAND_ROWS, dtype=np.uint32) | np.uint32(1)
 _SHIFTS = _random.integers(0, 2**32, BANDS * BAND_ROWS, dtype=np.uint32)
+#: Bytes of text handled at once.
+SLICE = 1 << 19
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
@@ -106,7 +108,7 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
     def run(batches):
         kinds = [pa.binary(), pa.int64(), pa.list_(pa.int64())]
         for batch in batches:
-            for start, stop, data, offsets in slices(batch.column("text")):
+            for start, stop, data, offsets in slices(batch.column("text"), SLICE):
                 words = split_words(data, offsets)
                 hashes, raw = words.hashes, data.tobytes()
                 sets = [shingles(hashes[a:b], size) for a, b in zip(words.first[:-1], words.first[1:])]
@@ -131,7 +133,7 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
 
     def sets(batches):
         for batch in batches:
-            for start, stop, data, offsets in slices(batch.column("text").cast("string")):
+            for start, stop, data, offsets in slices(batch.column("text").cast("string"), SLICE):
                 words = split_words(data, offsets)
                 hashes = words.hashes
                 found = [shingles(hashes[a:b], size) for a, b in zip(words.first[:-1], words.first[1:])]

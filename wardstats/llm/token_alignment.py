@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from wardstats.llm.texts import Words, keep, slices, text_sums
 
-SLICE = 1 << 20
+SLICE = 3 << 20
 #: Slices that a task receives sums for.
 SLICES_PER_TASK = 8
 #: A pair of ids as one number: the first side's id times this, plus the second side's.
