@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+from collections import Counter
 
 import duckdb
 import numpy as np
@@ -13,6 +14,7 @@ import pytest
 from wardstats import jobs
 from wardstats.duckdb_sql import statements
 from wardstats.operators.breaks import best_cuts
+from wardstats.sources.report_store import read_table
 
 STAYS = "pmr_id long, rss_id long, pmr_um string, pmr_startdate string, pmr_enddate string, pmr_duration string, ghm string, pmr_age int, pmr_sex string"
 
@@ -55,6 +57,40 @@ def test_other_diseases(spark, crowded):
     assert jobs.exposure_contacts(spark, crowded, codes=("j18",)).count() > 0
 
 
+def test_codes_are_repaired_in_both_extracts(spark, tmp_path, test_data_dir):
+    folder, target = f"{tmp_path}/in", f"{tmp_path}/out"
+    codes = ["C509"] * 5 + ["C508"] * 9 + ["C50"] * 2 + ["c50.9", "C5O9", "C 50", "C509 - tumeur", "X", "C5099", "", "\u00a0C508", None, "CC509", "K358", "K35Z8", "long text that is no code at all"]
+    spark.createDataFrame([(i, 1, "p", c, i) for i, c in enumerate(codes)], "prd_id long, pmsi_rum_pmr_id long, prd_type string, prd_code string, more int").write.parquet(f"{folder}/rum_diagnoses.parquet")
+    acts = ["HHFA016", "HHFA016", "HHFA017", "HHFA01", "hhfa 016", "HHFA0", None]
+    spark.createDataFrame([(i, 1, c) for i, c in enumerate(acts)], "pra_id long, pmsi_rum_pmr_id long, pra_ccam string").write.parquet(f"{folder}/rum_procedures.parquet")
+    spark.createDataFrame([], STAYS).write.parquet(f"{folder}/rum_stays.parquet")
+    _same_as_sql(spark, folder, "code_repair")
+    found = {r["code"]: (r["repaired"], r["edits"]) for r in jobs.code_repair(spark, folder, target).collect()}
+    assert (found["C5O9"], found["c50.9"], found["X"], found["HHFA01"], found["C5099"]) == (("C509", 1), ("C509", 0), (None, None), ("HHFA016", 1), ("C509", 1))
+    raw = spark.read.parquet(f"{folder}/rum_diagnoses.parquet")
+    corrected = read_table(spark, target, "rum_diagnoses", raw.schema).orderBy("prd_id").collect()
+    assert [r["prd_code"] for r in corrected] == [(found.get(c, (c,))[0] or c) for c in codes] and [r["more"] for r in corrected] == list(range(len(codes)))
+    two = {r["code"]: r["edits"] for r in jobs.code_repair(spark, folder, max_edits=2).collect()}
+    assert two["HHFA0"] == 2 and two["C5O9"] == 1
+
+
+def test_pathways_of_all_episodes(spark, tmp_path):
+    draw, rows, visits = random.Random(5), [], {}
+    for episode in range(60):
+        units = [draw.choice("ABCD") for _ in range(draw.randint(1, 6))]
+        visits[episode] = [u for u, before in zip(units, [None, *units]) if u != before]
+        rows += [(episode * 10 + i, episode, u, f"{i + 1:02d}/03/2021", None, None, None, 1, "1") for i, u in enumerate(units)]
+    rows += rows[:20] + [(1000, None, "A", "01/03/2021", None, None, None, 1, "1"), (1001, 3, "D", "?", None, None, None, 1, "1")]
+    spark.createDataFrame(rows, STAYS).write.parquet(f"{tmp_path}/rum_stays.parquet")
+    followed, direct = Counter(), Counter()
+    for v in visits.values():
+        followed.update({tuple(v[i] for i in places) for k in range(2, len(v) + 1) for places in itertools.combinations(range(len(v)), k)})
+        direct.update({tuple(v[i:j]) for i in range(len(v)) for j in range(i + 2, len(v) + 1)})
+    expected = sorted((p, n, direct[p]) for p, n in followed.items() if n >= 2)
+    assert sorted((tuple(r["pathway"]), r["n"], r["n_direct"]) for r in jobs.unit_pathways(spark, str(tmp_path)).collect()) == expected
+    assert jobs.unit_pathways(spark, str(tmp_path), min_episodes=1000).count() == 0
+
+
 def test_best_cuts_of_all_possible_ones():
     draw = np.random.default_rng(1)
     for n in (5, 6, 9, 12):

@@ -403,6 +403,23 @@ UNION SELECT x.pmr_id, 'overlap' FROM r x JOIN r y ON x.rss_id = y.rss_id AND x.
 UNION SELECT x.pmr_id, 'sex' FROM r x JOIN r y ON x.rss_id = y.rss_id AND x.sex <> y.sex"""
 
 
+def _repairs(source: str, codes: str, column: str, valid: str) -> str:
+    return f"""
+SELECT '{source}' AS source, i.code, i.n, CASE WHEN i.ok THEN i.plain ELSE m.known END AS repaired, CASE WHEN i.ok THEN 0 ELSE m.edits END::INTEGER AS edits
+FROM (
+  SELECT code, n, plain, regexp_matches(plain, '{valid}') AS ok
+  FROM (SELECT {column} AS code, count(*)::BIGINT AS n, regexp_replace(upper(split_part({column}, ' - ', 1)), '[.\\s\\x{{00A0}}]', '', 'g') AS plain
+        FROM {codes} WHERE {column} IS NOT NULL AND NOT regexp_matches({column}, '{valid}') GROUP BY 1)
+) i LEFT JOIN LATERAL (
+  SELECT k.code AS known, levenshtein(i.plain, k.code) AS edits
+  FROM (SELECT {column} AS code, count(*) AS n FROM {codes} WHERE regexp_matches({column}, '{valid}') GROUP BY 1) k
+  WHERE NOT i.ok AND levenshtein(i.plain, k.code) <= 1 ORDER BY edits, k.n DESC, k.code LIMIT 1
+) m ON true"""
+
+
+CODE_REPAIR_SQL = BASE + _repairs("diagnoses", "d", "prd_code", "^[A-Z][0-9]{2,3}$") + "\nUNION ALL" + _repairs("procedures", "p", "pra_ccam", "^[A-Z]{4}[0-9]{3}$")
+
+
 def statements() -> dict[str, str]:
     """Query name to DuckDB SQL, for every job whose default result SQL can state."""
     out = {
@@ -459,6 +476,7 @@ def statements() -> dict[str, str]:
         "incremental_summary": UNIT_SUMMARY_SQL,
         "exposure_contacts": EXPOSURE_CONTACTS_SQL,
         "stay_conflicts": STAY_CONFLICTS_SQL,
+        "code_repair": CODE_REPAIR_SQL,
     }
     for measure in _MEASURES:
         out[measure] = BASE + f"SELECT unit, {measure} FROM summary"

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstats.functions import KINDS
-from wardstats.operators import activity, breaks, coding, cohort, conflicts, exposure, follow_up, quality
+from wardstats.operators import activity, breaks, coding, cohort, conflicts, exposure, follow_up, pathways, quality
 from wardstats.plans import report, run
 from wardstats.plans.measures import ReportParams, UnitMeasures
 from wardstats.sources import extracts
@@ -416,9 +416,23 @@ def stay_conflicts(spark: SparkSession, data_dir: str, **stored) -> DataFrame:
     return conflicts.stay_conflicts(raw, extracts.read_stays(raw, "rss_id", "pmr_sex"), read_diagnoses(spark, data_dir, **stored))
 
 
+def unit_pathways(spark: SparkSession, data_dir: str, min_episodes: int = 2, **stored) -> DataFrame:
+    """Routes through the hospital that at least ``min_episodes`` discharge episodes take, even when other units lie between."""
+    return pathways.unit_pathways(extracts.read_stays(raw_stays(spark, data_dir, **stored), "rss_id"), min_episodes)
+
+
 # ---------------------------------------------------------------- writing
 
 
+def code_repair(spark: SparkSession, data_dir: str, target: str | None = None, max_edits: int = 1, **stored) -> DataFrame:
+    """Damaged codes with the valid codes meant; writes both extracts with repaired codes in place.
+
+    The corrected extracts lie under ``target`` as tables ``rum_diagnoses`` and
+    ``rum_procedures`` of the report store, with all columns of the extracts.
+    """
+    return run.repair_codes(spark, data_dir, target or run.default_target(spark, "code-repair"), max_edits, stored)
+
+
 def write_summary(spark: SparkSession, data_dir: str, target: str | None = None, **params) -> DataFrame:
     """Write the overview, the summary and its views under ``target``; returns the summary read back.
 

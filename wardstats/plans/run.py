@@ -13,12 +13,14 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardstats.operators import code_repair
 from wardstats.plans import report
 from wardstats.plans.measures import UnitMeasures
 from wardstats.session import checkpoint_root, scratch_folder
-from wardstats.sources import report_store
+from wardstats.sources import extracts, report_store
 
 SUMMARY_SCHEMA = report.SUMMARY_SCHEMA
 DETAIL_SCHEMA = report.DETAIL_SCHEMA
@@ -100,6 +102,41 @@ def discharge_report(m: UnitMeasures, target: str) -> DataFrame:
     return report_store.read_table(spark, target, "unit_summary", SUMMARY_SCHEMA, run_id)
 
 
+REPAIR_SCHEMA = T.StructType(
+    [
+        T.StructField("source", T.StringType()),
+        T.StructField("code", T.StringType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("repaired", T.StringType()),
+        T.StructField("edits", T.IntegerType()),
+    ]
+)
+
+
+def repair_codes(spark: SparkSession, data_dir: str, target: str, max_edits: int, stored: dict) -> DataFrame:
+    """Write the repairs of both extracts' codes and the corrected extracts; return the repairs as read back."""
+    paths = extracts.extract_paths(data_dir, stored.get("layout", "parquet"))
+    fmt = stored.get("layout", "parquet")
+    options = {k: v for k, v in stored.items() if k != "layout"}
+    raw = {source: extracts.load_raw(spark, paths[source], fmt, **options) for source in code_repair.SOURCES}
+    repairs = None
+    for source, (column, valid) in code_repair.SOURCES.items():
+        typed = extracts.read_diagnoses(raw[source]) if source == "diagnoses" else extracts.read_procedures(raw[source])
+        table = code_repair.repair_table(typed.select(typed[column].alias("code")), valid, max_edits)
+        table = table.select(*(F.lit(source).alias("source") if f.name == "source" else F.col(f.name).cast(f.dataType) for f in REPAIR_SCHEMA))
+        repairs = table if repairs is None else repairs.unionByName(table)
+    run_id = report_store.new_run_id()
+    report_store.write_tables({"repairs": repairs}, target, run_id)
+    written = spark.read.schema(REPAIR_SCHEMA).parquet(report_store.table_path(target, run_id, "repairs"))
+    corrected = {
+        extracts.EXTRACT_FILES["parquet"][source].removesuffix(".parquet"): code_repair.repaired(raw[source], column, written.where(F.col("source") == source))
+        for source, (column, _) in code_repair.SOURCES.items()
+    }
+    report_store.write_tables(corrected, target, run_id)
+    report_store.commit(spark, ["repairs", *corrected], target, run_id)
+    return report_store.read_table(spark, target, "repairs", REPAIR_SCHEMA, run_id)
+
+
 def default_target(spark: SparkSession, purpose: str) -> str:
     """A fresh report folder under the session's shared checkpoint folder."""
     return scratch_folder(spark, purpose)
