@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from wardstats.session import scratch_folder
 
 #: Bytes of text handled at once: numpy needs about 40 bytes of memory for each.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 UPPER, LOWER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"
 ASCII_LOWER = bytes.maketrans(UPPER, LOWER)
