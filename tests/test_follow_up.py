@@ -110,3 +110,14 @@ def test_case_mix_index_compares_with_the_group_mean(spark, extracts_dir):
     folder = extracts_dir(stays, [(i, i, "principal", "I10") for i in range(1, 8)])
     expected = [("A", 1, 1.0, 3.0, 1 / 3), ("B", 3, 11.0, 9.0, 11 / 9), ("C", 1, 0.0, 0.0, None)]
     assert _rows(jobs.case_mix_duration_index(spark, folder)) == expected
+
+
+def test_case_mix_index_whatever_the_order(spark, extracts_dir):
+    durations = ["0,1", "0,2", "0,3", "0,7", "1,1"]
+    found = set()
+    for order in (durations, durations[::-1], durations[2:] + durations[:2]):
+        for partitions in (1, 3):
+            stays = [(i, "A", None, None, d, f"0{durations.index(d) % 3}M28T") for i, d in enumerate(order)]
+            folder = extracts_dir(stays, [(i, i, "principal", "I10") for i in range(5)], partitions=partitions)
+            found.add(tuple(jobs.case_mix_duration_index(spark, folder).first()))
+    assert len(found) == 1 and found.pop()[2] == 2.4

@@ -53,3 +53,18 @@ def test_each_unit_aggregate_planned_once(spark, golden):
     assert _stay_scans(jobs.unit_summary(spark, golden)) == 2
     assert _stay_scans(jobs.unit_detail(spark, golden)) == 2
     assert _stay_scans(jobs.overview(spark, golden)) == 1
+
+
+def _child_scans(df) -> dict[str, int]:
+    """Scans of the diagnoses and procedures in the plan as first made."""
+    text = plan_text(df)
+    return {name: sum(1 for line in text.splitlines() if "FileScan parquet" in line and f"rum_{name}" in line) for name in ("diagnoses", "procedures")}
+
+
+def test_codes_are_read_once_after_the_cohort_is_formed(spark, golden):
+    # Forming the cohort reads the diagnoses once per read of the stays.
+    assert _child_scans(jobs.top_dp_dr_pairs(spark, golden)) == {"diagnoses": 2, "procedures": 0}
+    for job in (jobs.act_stays, jobs.act_pct):
+        assert _child_scans(job(spark, golden))["procedures"] == 1
+    for job in (jobs.das_stays, jobs.das_pct):
+        assert _child_scans(job(spark, golden)) == {"diagnoses": 3, "procedures": 0}

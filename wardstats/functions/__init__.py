@@ -1,7 +1,7 @@
 """Scalar column expressions: text cleaning, day-first dates, decimal-comma numbers, rounding."""
 
 from wardstats.functions.dates import BoundError, bound_literal, french_day, parse_bound, parse_stay_date
-from wardstats.functions.numbers import exact_mean, half_even, parse_decimal, pct, rounded_ratio, thousands
+from wardstats.functions.numbers import exact_mean, exact_sum, half_even, parse_decimal, pct, rounded_ratio, thousands
 from wardstats.functions.text import (
     KINDS,
     MISSING_MARKERS,
@@ -24,6 +24,7 @@ __all__ = [
     "diagnosis_kind",
     "french_day",
     "exact_mean",
+    "exact_sum",
     "half_even",
     "is_session",
     "normalize_unit",

@@ -36,6 +36,11 @@ def exact_mean(x: Column, digits: int) -> Column:
     return F.when(F.count_if(parts.cast("double") == x) == F.count(x), exact).otherwise(half_even(F.avg(x), digits))
 
 
+def exact_sum(x: Column) -> Column:
+    """Aggregate: the sum of doubles as a decimal with 15 places, which the order of the rows cannot change."""
+    return F.sum(x.cast("decimal(38,15)"))
+
+
 def rounded_ratio(num: Column, den: Column, digits: int = 1) -> Column:
     """``num / den`` rounded half to even to ``digits`` decimals; null when ``den`` is 0 or null.
 

@@ -239,8 +239,10 @@ def period_label(spark: SparkSession, data_dir: str, **params) -> DataFrame:
 def _code_measure(name: str, doc: str) -> Job:
     def job(spark: SparkSession, data_dir: str, **params) -> DataFrame:
         kind = name.split("_")[0]
-        m = measures(spark, data_dir, **params).only(kind, with_kind_stays=name in ("das_stays", "das_pct", "act_stays", "act_pct"))
-        return activity.selected(m.code_measures, m.params.units).select("unit", name)
+        covered = name in ("das_stays", "das_pct", "act_stays", "act_pct")
+        m = measures(spark, data_dir, **params).only(kind, with_kind_stays=covered)
+        rows = coding.kind_coverage(m.unit_stays, m.kind_stays, kind) if covered else m.code_measures
+        return activity.selected(rows, m.params.units).select("unit", name)
 
     job.__name__ = job.__qualname__ = name
     job.__doc__ = doc

@@ -76,6 +76,13 @@ def kind_measures(counts: DataFrame, rare_dp_max: int = 1, rare_act_max: int = 1
     )
 
 
+def kind_coverage(unit_stats: DataFrame, kind_stays_df: DataFrame, kind: str) -> DataFrame:
+    """``(unit, <kind>_stays, <kind>_pct)``: stays with a code of the kind, for jobs that need no other code measure."""
+    found = kind_stays_df.where(F.col("kind") == kind).select("unit", "n_kind_stays")
+    stays = F.coalesce("n_kind_stays", F.lit(0)).cast("long")
+    return unit_stats.join(found, "unit", "left").select("unit", stays.alias(f"{kind}_stays"), pct(stays, F.col("n_stays"), 1).alias(f"{kind}_pct"))
+
+
 def unit_code_measures(
     unit_stats: DataFrame, kind_stats: DataFrame, kind_stays_df: DataFrame | None
 ) -> DataFrame:
@@ -213,19 +220,34 @@ def dp_dr_pair_rows(stay_codes: DataFrame) -> DataFrame:
 
 
 def pair_counts(stay_codes: DataFrame) -> DataFrame:
-    """``(unit, dp, dr, n)``: number of DP x DR row pairs per unit, from per-stay multiplicities."""
-    pairs = _stay_pairs(stay_codes, F.explode)
-    return pairs.groupBy("unit", "dp", "dr").agg(F.sum(F.col("m_dp") * F.col("m_dr")).cast("long").alias("n"))
+    """``(unit, dp, dr, n)``: number of DP x DR row pairs per unit, from per-stay multiplicities.
+
+    A unit also has one row without codes, whose ``n`` is its number of DR rows, so
+    that shares of them need no second read of the codes.
+    """
+
+    def codes(kind: str):
+        return F.collect_list(F.when(F.col("kind") == kind, F.struct("code", "m"))).alias(kind)
+
+    def entry(dp, dr, n):
+        return F.struct(dp.cast("string").alias("dp"), dr.cast("string").alias("dr"), n.cast("long").alias("n"))
+
+    stays = stay_codes.groupBy("pmr_id", "unit").agg(codes("dp"), codes("dr")).where(F.size("dr") > 0)
+    pairs = F.flatten(F.transform("dp", lambda p: F.transform("dr", lambda r: entry(p["code"], r["code"], p["m"] * r["m"]))))
+    dr_rows = F.aggregate("dr", F.lit(0).cast("long"), lambda total, r: total + r["m"])
+    entries = F.concat(pairs, F.array(entry(F.lit(None), F.lit(None), dr_rows)))
+    return stays.select("unit", F.inline(entries)).groupBy("unit", "dp", "dr").agg(F.sum("n").alias("n"))
 
 
-def ranked_pairs(pairs: DataFrame, unit_dr_rows: DataFrame, top_n: int) -> DataFrame:
+def ranked_pairs(pairs: DataFrame, top_n: int) -> DataFrame:
     """``(unit, rank, dp, dr, n, pct)``: the ``top_n`` most frequent pairs per unit.
 
     Order is ``n`` descending, then ``dp``, then ``dr``. ``pct`` is the pair
-    count per 100 DR rows of the unit, as a whole number.
+    count per 100 DR rows of the unit, as a whole number. The row with the number of
+    DR rows comes first in each unit.
     """
-    w = Window.partitionBy("unit").orderBy(F.col("n").desc(), F.col("dp").asc(), F.col("dr").asc())
-    ranked = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n)
-    return ranked.join(unit_dr_rows.select("unit", "dr_rows"), "unit").select(
-        "unit", "rank", "dp", "dr", "n", pct(F.col("n"), F.col("dr_rows"), 0).alias("pct")
+    w = Window.partitionBy("unit").orderBy(F.col("dp").isNotNull(), F.col("n").desc(), F.col("dp").asc(), F.col("dr").asc())
+    placed = pairs.withColumns({"place": F.row_number().over(w), "dr_rows": F.first("n").over(w)}).where(F.col("place") <= top_n + 1)
+    return placed.where(F.col("dp").isNotNull()).select(
+        "unit", (F.col("place") - 1).alias("rank"), "dp", "dr", "n", pct(F.col("n"), F.col("dr_rows"), 0).alias("pct")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardstats.functions import diagnosis_kind, is_session, normalize_unit, pct
+from wardstats.functions import diagnosis_kind, exact_sum, is_session, normalize_unit, pct
 from wardstats.operators.cohort import with_unit
 
 
@@ -113,11 +113,12 @@ def case_mix_duration_index(cohort: DataFrame) -> DataFrame:
 
     Groups are compared without letter case and outer spaces. Stays are summed
     up by unit and group first, so a frequent group is small when its mean is taken.
+    Sums are exact decimals, so the order of the rows changes nothing.
     """
     case = F.lower(F.trim("ghm"))
     used = cohort.where(F.col("pmr_duration").isNotNull() & (case != ""))
-    sums = used.groupBy("unit", case.alias("case")).agg(F.count(F.lit(1)).alias("n"), F.sum("pmr_duration").alias("total"))
+    sums = used.groupBy("unit", case.alias("case")).agg(F.count(F.lit(1)).alias("n"), exact_sum(F.col("pmr_duration")).alias("total"))
     same_case = Window.partitionBy("case")
-    expected = F.col("n") * F.sum("total").over(same_case) / F.sum("n").over(same_case)
-    units = sums.withColumn("expected", expected).groupBy("unit").agg(F.sum("n").alias("n_stays"), F.sum("total").alias("observed"), F.sum("expected").alias("expected"))
+    expected = F.col("n") * F.sum("total").over(same_case).cast("double") / F.sum("n").over(same_case)
+    units = sums.withColumn("expected", expected).groupBy("unit").agg(F.sum("n").alias("n_stays"), F.sum("total").cast("double").alias("observed"), exact_sum(F.col("expected")).cast("double").alias("expected"))
     return units.withColumn("duration_index", F.when(F.col("expected") != 0, F.col("observed") / F.col("expected")))

@@ -132,5 +132,4 @@ class UnitMeasures:
     @cached_property
     def ranked_pairs(self) -> DataFrame:
         """The top pairs of every unit (rank, dp, dr, n, pct)."""
-        dr_rows = self.kind_stats.where(F.col("kind") == "dr").select("unit", F.col("n_rows").alias("dr_rows"))
-        return coding.ranked_pairs(self.pairs, dr_rows, self.params.top_pairs)
+        return coding.ranked_pairs(self.pairs, self.params.top_pairs)
