@@ -419,6 +419,21 @@ FROM (
 
 CODE_REPAIR_SQL = BASE + _repairs("diagnoses", "d", "prd_code", "^[A-Z][0-9]{2,3}$") + "\nUNION ALL" + _repairs("procedures", "p", "pra_ccam", "^[A-Z]{4}[0-9]{3}$")
 
+# Every closed set of codes is what some stays have in common, so intersecting sets with stays until nothing new comes up finds them all.
+FREQUENT_CODE_SETS_SQL = BASE + """, stay_sets AS (
+  SELECT list_sort(list(DISTINCT code)) AS stay FROM codes GROUP BY pmr_id HAVING count(DISTINCT code) > 2
+), closed AS (
+  WITH RECURSIVE shared AS (
+    SELECT DISTINCT stay AS codes FROM stay_sets
+    UNION SELECT list_sort(list_intersect(codes, stay)) FROM shared JOIN (SELECT DISTINCT stay FROM stay_sets) ON len(list_intersect(codes, stay)) > 2
+  ) SELECT codes FROM shared
+), all_stays AS (
+  SELECT count(DISTINCT pmr_id) AS n FROM cohort
+)
+SELECT codes, count(*)::BIGINT AS n_stays, count(*) / any_value(all_stays.n) AS share
+FROM closed JOIN stay_sets ON list_has_all(stay, codes) CROSS JOIN all_stays
+GROUP BY codes HAVING count(*) >= 2 AND count(*) * 10000 >= any_value(all_stays.n)"""
+
 
 def statements() -> dict[str, str]:
     """Query name to DuckDB SQL, for every job whose default result SQL can state."""
@@ -477,6 +492,7 @@ def statements() -> dict[str, str]:
         "exposure_contacts": EXPOSURE_CONTACTS_SQL,
         "stay_conflicts": STAY_CONFLICTS_SQL,
         "code_repair": CODE_REPAIR_SQL,
+        "frequent_code_sets": FREQUENT_CODE_SETS_SQL,
     }
     for measure in _MEASURES:
         out[measure] = BASE + f"SELECT unit, {measure} FROM summary"

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstats.functions import KINDS
-from wardstats.operators import activity, breaks, coding, cohort, conflicts, exposure, follow_up, pathways, quality
+from wardstats.operators import activity, breaks, code_sets, coding, cohort, conflicts, exposure, follow_up, pathways, quality
 from wardstats.plans import report, run
 from wardstats.plans.measures import ReportParams, UnitMeasures
 from wardstats.sources import extracts
@@ -423,6 +423,12 @@ def unit_pathways(spark: SparkSession, data_dir: str, min_episodes: int = 2, **s
     return pathways.unit_pathways(extracts.read_stays(raw_stays(spark, data_dir, **stored), "rss_id"), min_episodes)
 
 
+def frequent_code_sets(spark: SparkSession, data_dir: str, one_in: int = 10000, **params) -> DataFrame:
+    """Combinations of three or more diagnoses and procedures shared by at least one stay in ``one_in``: the typical cases."""
+    m = measures(spark, data_dir, **params)
+    return code_sets.frequent_code_sets(m.stay_codes, m.cohort.select("pmr_id").distinct().count(), one_in)
+
+
 # ---------------------------------------------------------------- writing
 
 
