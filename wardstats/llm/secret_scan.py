@@ -35,12 +35,14 @@ HINTS = (b"passw", b"secret", b"token", b"api")
 
 #: An assignment: the name, then a quoted string, a number, or a bare value or name, joined by + to more of them.
 TERM = rb"""(?:"(?:\\.|[^"\\\n])*"|'(?:\\.|[^'\\\n])*'|[^\s"',;(){}\[\]+#]+)"""
-PAIR = re.compile(rb"""(?<![\w.$-])["']?([A-Za-z_$][\w.$-]{0,80})["']?[ \t]*(?:=>|:=|[:=])[ \t]*(""" + TERM + rb"""(?:[ \t]*\+[ \t]*""" + TERM + rb""")*)""")
+PAIR = re.compile(rb"""(?<![\w.$-])["']?([A-Za-z_$][\w.$-]*+)["']?[ \t]*+(?:=>|:=|[:=])[ \t]*(""" + TERM + rb"""(?:[ \t]*\+[ \t]*""" + TERM + rb""")*)""")
 TERMS = re.compile(TERM)
 NAME = re.compile(rb"[A-Za-z_$][\w.$]*")
 
 #: How strongly a part of a name speaks for a secret.
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 0.9, "passphrase": 1.0, "secret": 1.0, "token": 0.8, "apikey": 1.0, "privatekey": 1.0, "credential": 0.9, "credentials": 0.9, "private": 0.8, "auth": 0.8, "key": 0.8, "dsn": 0.8}
+#: Names made of these alone hold words more often than secrets; their values count only with digits.
+LOOKUPS = {"", "key", "primary", "foreign", "sort", "partition", "group", "index", "row", "column", "cache", "lookup", "map", "dict"}
 #: Values that stand in for a secret.
 PLACEHOLDERS = re.compile(rb"(?i)^(?:none|null|nil|true|false|changeme|example|test|todo|undefined|x+|\*+|<.*>|\$\{.*|%.*%)$")
 #: The weakest name reaches it with 16 random hexadecimal digits.
@@ -56,6 +58,12 @@ def name_score(name: bytes) -> float:
     return max((SENSITIVE.get(p, 0.0) for p in parts), default=0.0)
 
 
+def names_a_lookup(name: bytes) -> bool:
+    """Whether a name speaks of keys of tables and mappings, such as ``key`` alone or ``primary_key``."""
+    parts = re.split(r"[^a-z0-9]+", re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", name.decode("ascii", "replace")).lower())
+    return "key" in parts and all(p in LOOKUPS for p in parts)
+
+
 class Value:
     """What a name stands for: literals (byte spans) and other values in a row, and which bytes these make together.
 
@@ -88,6 +96,9 @@ class Value:
         mixed = sum(bool(re.search(p, characters)) for p in (rb"[a-z]", rb"[A-Z]", rb"[0-9]", rb"[^A-Za-z0-9]"))
         return min(1.0, bits / 4) * (0.6 + 0.2 * min(2, mixed - 1))
 
+    def has_digits(self) -> bool:
+        return any(digit in self.counts for digit in b"0123456789")
+
     def literals(self) -> list[tuple[int, int]]:
         """Spans of all its literals, without those of values that were asked before."""
         out, left = [], [self]
@@ -115,7 +126,7 @@ def named_literals(text: bytes) -> list[tuple[int, int]]:
             elif not (NAME.fullmatch(term[0]) and b"." in term[0]):
                 parts.append((start, end))
         values[name] = value = Value(text, parts)
-        if (weight := name_score(name)) and weight * value.score() >= LEAST_SCORE:
+        if (weight := name_score(name)) and weight * value.score() >= LEAST_SCORE and (value.has_digits() or not names_a_lookup(name)):
             found.update(value.literals())
     return sorted(found)
 
