@@ -5,8 +5,11 @@ from __future__ import annotations
 import itertools
 import random
 
+import duckdb
 import pytest
 
+from wardstats import jobs
+from wardstats.duckdb_sql import FREQUENT_CODE_SETS_SQL
 from wardstats.operators.code_sets import frequent_code_sets
 
 ROWS = "pmr_id long, code string"
@@ -37,6 +40,14 @@ def test_same_as_all_subsets(spark, seed, one_in, min_codes, always):
     assert all(r.share == r.n_stays / len(stays) for r in found)
 
 
+def test_job_matches_sql(spark, test_data_dir):
+    folder, con = f"{test_data_dir}/sf0.001", duckdb.connect()
+    for table in ("rum_stays", "rum_diagnoses", "rum_procedures"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
+    expected = con.execute(FREQUENT_CODE_SETS_SQL).fetchall()
+    assert expected and sorted(map(tuple, jobs.frequent_code_sets(spark, folder).collect())) == sorted(expected)
+
+
 def test_equal_long_stays_give_one_set(spark):
     rows = [(i, f"C{c:03d}") for i in (1, 2) for c in range(300)] + [(3, "C000")]
     assert [(len(r.codes), r.n_stays) for r in frequent_code_sets(spark.createDataFrame(rows, ROWS), 3).collect()] == [(300, 2)]

@@ -419,7 +419,7 @@ FROM (
 
 CODE_REPAIR_SQL = BASE + _repairs("diagnoses", "d", "prd_code", "^[A-Z][0-9]{2,3}$") + "\nUNION ALL" + _repairs("procedures", "p", "pra_ccam", "^[A-Z]{4}[0-9]{3}$")
 
-# Every closed set of codes is what some stays have in common, so intersecting sets with stays until nothing new comes up finds them all.
+# Every closed set of codes is what some stays have in common, so intersecting sets with stays until nothing new comes up finds them all. Meant for small tables.
 FREQUENT_CODE_SETS_SQL = BASE + """, stay_sets AS (
   SELECT list_sort(list(DISTINCT code)) AS stay FROM codes GROUP BY pmr_id HAVING count(DISTINCT code) > 2
 ), closed AS (
@@ -492,7 +492,6 @@ def statements() -> dict[str, str]:
         "exposure_contacts": EXPOSURE_CONTACTS_SQL,
         "stay_conflicts": STAY_CONFLICTS_SQL,
         "code_repair": CODE_REPAIR_SQL,
-        "frequent_code_sets": FREQUENT_CODE_SETS_SQL,
     }
     for measure in _MEASURES:
         out[measure] = BASE + f"SELECT unit, {measure} FROM summary"
