@@ -17,6 +17,7 @@ gives an empty result. Other columns of the documents are not read.
 from __future__ import annotations
 
 import functools
+import hashlib
 
 import numpy as np
 import pandas as pd
@@ -140,10 +141,10 @@ def _differing(docs: DataFrame, text: str, repeated: DataFrame) -> DataFrame:
     def texts(batches):
         for pdf in batches:
             pdf["text"] = [(t or b"").translate(ASCII_LOWER) for t in pdf["text"]]
-            yield pdf.drop_duplicates()  # copies that lie together are compared here
+            pdf = pdf.drop_duplicates()  # copies that lie together are compared here
+            yield pdf.assign(digest=[hashlib.sha256(t).digest() for t in pdf["text"]])
 
-    read = with_text_digest(docs.select(F.col(text).alias("text")), "text", "digest")
-    read = read.select("digest", F.col("text").cast("binary").alias("text")).mapInPandas(texts, "digest binary, text binary")
+    read = docs.select(F.col(text).cast("binary").alias("text")).mapInPandas(texts, "text binary, digest binary")
     return read.join(repeated, "digest", "left_semi").groupBy("digest").agg(F.min("text").alias("least"), F.max("text").alias("most")).where("least <> most").select("digest")
 
 
