@@ -97,6 +97,7 @@ def slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int
         stop = min(stop, len(column))
         yield row, stop, data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row]
         row = stop
+    pa.default_memory_pool().release_unused()  # else every worker process keeps what its largest batch took
 
 
 def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> Words:
