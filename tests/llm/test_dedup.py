@@ -67,6 +67,15 @@ def test_near_copies(docs, none, rows):
     assert near_dedup.near_duplicates(none).count() == 0
 
 
+def test_columns_named_like_helpers_are_kept(docs):
+    marked = docs.where("doc_id < 250").selectExpr("*", "doc_id as _digest", "'own' as Digest", "1 as _id", "2 as _key")
+    for drop in (exact_dedup.drop_duplicates, near_dedup.drop_near_duplicates):
+        left = drop(marked)
+        assert left.columns == marked.columns
+        found = left.collect()
+        assert found and all((r["_digest"], r["Digest"], r["_id"], r["_key"]) == (r["doc_id"], "own", 1, 2) for r in found)
+
+
 def test_pruning_rarely_drops_similar_pairs():
     draw = np.random.default_rng(1)
     same = draw.random((4000, near_dedup.BANDS * near_dedup.BAND_ROWS)) < 0.8

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstats.llm.texts import ASCII_LOWER, keep, mix, with_text_digest
+from wardstats.llm.texts import ASCII_LOWER, keep, mix, unused_name, with_text_digest
 
 #: Digests in a filter, on average.
 BUCKET_DIGESTS = 8192
@@ -180,12 +180,13 @@ def duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", ba
 def drop_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs``, of each group of equal texts only the row that stays, whole and unchanged."""
     dropped = keep(duplicate_groups(docs, id, text).where("not kept").select(F.col("digest").alias("_digest"), F.col("id").alias("_id"), "keep_id"))
-    marked = with_text_digest(docs, text, "_digest")
+    digest = unused_name(docs, "digest")
+    marked = with_text_digest(docs, text, digest)
     again = dropped.where("_id <=> keep_id").select("_digest", "_id").distinct()  # rows repeated with the id that stays
     others = dropped.where("not (_id <=> keep_id)").select("_digest", "_id").distinct()
-    same = (marked["_digest"] == F.col("gone._digest")) & marked[id].eqNullSafe(F.col("gone._id"))
+    same = (marked[digest] == F.col("gone._digest")) & marked[id].eqNullSafe(F.col("gone._id"))
     left = marked.join(others.alias("gone"), same, "left_anti")
     if not again.isEmpty():
-        repeated = left.join(again.alias("gone"), same, "left_semi").dropDuplicates(["_digest", id])
+        repeated = left.join(again.alias("gone"), same, "left_semi").dropDuplicates([digest, id])
         left = left.join(again.alias("gone"), same, "left_anti").unionByName(repeated)
     return left.select(*docs.columns)

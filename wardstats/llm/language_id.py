@@ -10,7 +10,8 @@ The classifier is fitted on a bounded sample: about ``SAMPLE`` documents of each
 label, drawn by a hash of the id, so that any size of corpus gives one model of
 the same size. Every document is classified by its whole text. Texts that are
 null or hold no letter are ``und`` with score 0, as are all when no document is
-labelled. Only the id, text and label columns are read.
+labelled. Only the id, text and label columns are read. Repeated rows are classified
+each, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -14,7 +14,8 @@ the share is missed.
 Besides, known phrases are found wherever their words stand next to each other.
 
 A-Z count as a-z; words are runs of letters, digits and characters beyond ASCII.
-Null texts have no words. Only DataFrame functions are used; the notices are a
+Null texts have no words. Repeated rows are scanned each, and an empty table gives an
+empty result. Only DataFrame functions are used; the notices are a
 parameter, so their words are few whatever the corpus.
 """
 

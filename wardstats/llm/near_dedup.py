@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstats.llm.components import components
-from wardstats.llm.texts import ASCII_LOWER, keep, mix, slices, split_words, with_text_digest
+from wardstats.llm.texts import ASCII_LOWER, keep, mix, slices, split_words, unused_name, with_text_digest
 
 #: A pair at similarity 0.8 shares none of the bands with probability (1 - 0.8**6)**36 = 2e-5; near copies lie higher.
 BANDS, BAND_ROWS = 36, 6
@@ -278,11 +278,12 @@ def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text"
     """``docs``, of each group of near copies only the one that is kept, whole and unchanged."""
     found = near_duplicates(docs, id, text, words, similarity)
     gone = keep(found.where("not kept").select(F.col("key").alias("_key"), F.col("id").alias("_id"), "same").distinct())
-    marked = with_text_digest(docs, text, "_digest", words_only=True)
-    same = (F.substring("_digest", 1, 16) == F.col("gone._key")) & marked[id].eqNullSafe(F.col("gone._id"))
+    digest = unused_name(docs, "digest")
+    marked = with_text_digest(docs, text, digest, words_only=True)
+    same = (F.substring(marked[digest], 1, 16) == F.col("gone._key")) & marked[id].eqNullSafe(F.col("gone._id"))
     left = marked.join(gone.where("not same").alias("gone"), same, "left_anti")
     again = gone.where("same")  # rows repeated with the id and words that stay
     if not again.isEmpty():
-        repeated = left.join(again.alias("gone"), same, "left_semi").dropDuplicates(["_digest", id])
+        repeated = left.join(again.alias("gone"), same, "left_semi").dropDuplicates([digest, id])
         left = left.join(again.alias("gone"), same, "left_anti").unionByName(repeated)
     return left.select(*docs.columns)

@@ -11,6 +11,7 @@ constants and sums to the names it ends up in. It counts as a secret when the
 most sensitive of these names and the literal's own looks score high enough.
 
 Spans are in code points, with the end exclusive. Null texts count as empty.
+Repeated rows are scanned each, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

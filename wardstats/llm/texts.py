@@ -116,6 +116,14 @@ def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> Wo
     return Words(data, start, np.flatnonzero(ends) + 1, np.searchsorted(start, offsets))
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name`` with as many underscores in front as no column of ``df`` has, in either case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def with_text_digest(docs: DataFrame, text: str, name: str, words_only: bool = False) -> DataFrame:
     """``docs`` with the SHA-256 of the text with A-Z in lower case; null counts as empty.
 

@@ -9,6 +9,7 @@ the tokens.
 
 Strings of special tokens inside a text count as the tokenizer library treats
 them by default: one token each. Null texts count as empty and have none.
+Repeated rows are counted each, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

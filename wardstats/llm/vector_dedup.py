@@ -16,6 +16,7 @@ work then grows with the square of their number.
 Equal vectors are joined once and counted. Null or zero vectors and those with
 null or non-finite components link with nothing. Shorter vectors count as filled
 up with zeros. Null ids take no part in the smallest id of a component.
+Repeated rows link with each other, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
