@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from wardstats.llm import token_alignment
@@ -68,3 +70,20 @@ def test_agreement_equals_brute_force(spark, rows, files):
 
 def test_no_documents(none, files):
     assert token_alignment.agreement(none, *files).count() == token_alignment.token_groups(none, *files).count() == 0
+
+
+def test_hashing_a_slice_takes_little_memory():
+    data = np.frombuffer(b"some words " * (token_alignment.SLICE // 11), np.uint8)
+    words = token_alignment.stretches(data, np.array([0, len(data) // 3, len(data)]))
+    expected = words.hashes
+    tracemalloc.start()
+    assert np.array_equal(token_alignment._hashes(words), expected)
+    assert tracemalloc.get_traced_memory()[1] < 20 * len(data)
+    tracemalloc.stop()
+
+
+def test_numbers_are_packed_in_few_bytes():
+    for most, width in ((0, 1), (255, 1), (256, 2), (1 << 16, 4)):
+        packed = token_alignment._packed(np.arange(most + 1))
+        assert len(packed) == 1 + width * (most + 1)
+        assert np.array_equal(token_alignment._unpacked(token_alignment.pa.scalar(packed)), np.arange(most + 1))
