@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from wardstats import jobs
+from wardstats.operators import cohort, conflicts, exposure
+from wardstats.sources import extracts
 
 from discharge_rows import GOLDEN_DIAGNOSES, GOLDEN_STAYS
 
@@ -68,3 +72,24 @@ def test_codes_are_read_once_after_the_cohort_is_formed(spark, golden):
         assert _child_scans(job(spark, golden))["procedures"] == 1
     for job in (jobs.das_stays, jobs.das_pct):
         assert _child_scans(job(spark, golden)) == {"diagnoses": 3, "procedures": 0}
+
+
+def test_tasks_grow_with_the_rows_matched_by_stay(spark, extracts_dir, monkeypatch):
+    folder = extracts_dir(
+        stays=[(200 + i, "1000", "01/03/2021", "02/03/2021", "1", "01M01A") for i in range(90)],
+        diagnoses=[(200 + i, 200 + i % 95, "principal", "A01") for i in range(190)],
+    )
+    expected = {job: sorted(map(repr, job(spark, folder).collect())) for job in (jobs.cohort_stays, jobs.dp_min_count, jobs.orphan_child_rows)}
+    monkeypatch.setattr(cohort, "ROWS_PER_TASK", 90 // (2 * spark.sparkContext.defaultParallelism) or 1)
+    for job, rows in expected.items():
+        assert sorted(map(repr, job(spark, folder).collect())) == rows
+    for job in (jobs.cohort_stays, jobs.orphan_child_rows):
+        assert job(spark, folder).rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
+
+
+def test_stay_dates_are_read_once(spark, golden):
+    raw = spark.read.parquet(f"{golden}/rum_stays.parquet").withColumns({"rss_id": F.col("pmr_id"), "pmr_sex": F.lit("1")})
+    stays, diagnoses = extracts.read_stays(raw, "rss_id", "pmr_sex"), jobs.read_diagnoses(spark, golden)
+    assert "split(" in plan_text(stays)
+    for found in (conflicts.stay_conflicts(raw, stays, diagnoses), exposure.exposure_contacts(stays, diagnoses)):
+        assert "split(" not in plan_text(found)
