@@ -72,3 +72,11 @@ def test_delivery_handed_over_again_counts_once(spark, tmp_path, monkeypatch):
 def test_single_files_and_no_rows(spark, golden, extracts_dir):
     assert _same(spark, golden, jobs.incremental_summary(spark, golden))
     assert jobs.incremental_summary(spark, extracts_dir([], [], [])).count() == 0
+
+
+def test_state_lies_on_disk_and_settings_stay(spark, golden, tmp_path):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    jobs.incremental_summary(spark, golden, f"{tmp_path}/out")
+    assert "RocksDB" in (tmp_path / "out/_stream/offsets/0").read_text()
+    assert spark.conf.get(setting) == before
