@@ -10,6 +10,7 @@ import pytest
 
 from wardstats import jobs
 from wardstats.duckdb_sql import FREQUENT_CODE_SETS_SQL
+from wardstats.operators import code_sets
 from wardstats.operators.code_sets import frequent_code_sets
 
 ROWS = "pmr_id long, code string"
@@ -55,3 +56,12 @@ def test_equal_long_stays_give_one_set(spark):
 
 def test_no_stays(spark):
     assert frequent_code_sets(spark.createDataFrame([], ROWS), 0).count() == 0
+
+
+def test_rounds_store_numbers_instead_of_codes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(code_sets, "scratch_folder", lambda *_: str(tmp_path / "sets"))
+    rows = [(i, f"C{c:02d}") for i in range(4) for c in range(i, 12)]
+    found = frequent_code_sets(spark.createDataFrame(rows, ROWS), 4).collect()
+    assert {(r.codes[0], len(r.codes), r.n_stays) for r in found} == {("C01", 11, 2), ("C02", 10, 3), ("C03", 9, 4)}
+    for name in ("held-0", "grown-1", "closed-1"):
+        assert "string" not in spark.read.parquet(str(tmp_path / "sets" / name)).schema.simpleString()
