@@ -87,6 +87,19 @@ def test_tasks_grow_with_the_rows_matched_by_stay(spark, extracts_dir, monkeypat
         assert job(spark, folder).rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
 
 
+def test_ids_are_dealt_before_repeats_are_dropped(spark, extracts_dir, monkeypatch):
+    folder = extracts_dir(
+        stays=[(200 + i, "1000", "01/03/2021", "02/03/2021", "1", "01M01A") for i in range(90)],
+        diagnoses=[(200 + i, 200 + i % 95, "principal", "A01") for i in range(190)],
+    )
+    monkeypatch.setattr(cohort, "ROWS_PER_TASK", 90 // (2 * spark.sparkContext.defaultParallelism) or 1)
+    for job in (jobs.cohort_stays, jobs.cohort_diagnoses):
+        # From the inside out: an aggregate right above a scan would hold all ids of a file in one task.
+        steps = [line for line in plan_text(job(spark, folder)).splitlines() if any(s in line for s in ("HashAggregate", "Exchange", "FileScan"))]
+        assert any("HashAggregate" in s for s in steps)
+        assert not any("HashAggregate" in above and "FileScan" in below for above, below in zip(steps, steps[1:]))
+
+
 def test_stay_dates_are_read_once(spark, golden):
     raw = spark.read.parquet(f"{golden}/rum_stays.parquet").withColumns({"rss_id": F.col("pmr_id"), "pmr_sex": F.lit("1")})
     stays, diagnoses = extracts.read_stays(raw, "rss_id", "pmr_sex"), jobs.read_diagnoses(spark, golden)
