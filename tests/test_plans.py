@@ -92,8 +92,10 @@ def test_ids_are_dealt_before_repeats_are_dropped(spark, extracts_dir, monkeypat
         stays=[(200 + i, "1000", "01/03/2021", "02/03/2021", "1", "01M01A") for i in range(90)],
         diagnoses=[(200 + i, 200 + i % 95, "principal", "A01") for i in range(190)],
     )
+    expected = {job: sorted(map(repr, job(spark, folder).collect())) for job in (jobs.cohort_stays, jobs.cohort_diagnoses)}
     monkeypatch.setattr(cohort, "ROWS_PER_TASK", 90 // (2 * spark.sparkContext.defaultParallelism) or 1)
-    for job in (jobs.cohort_stays, jobs.cohort_diagnoses):
+    for job, rows in expected.items():
+        assert sorted(map(repr, job(spark, folder).collect())) == rows
         # From the inside out: an aggregate right above a scan would hold all ids of a file in one task.
         steps = [line for line in plan_text(job(spark, folder)).splitlines() if any(s in line for s in ("HashAggregate", "Exchange", "FileScan"))]
         assert any("HashAggregate" in s for s in steps)
